@@ -30,12 +30,13 @@ from catalog_analytics.schema import (
 from catalog_analytics.sources.tables import read_listings
 
 
-def clean_listings(raw: DataFrame) -> DataFrame:
+def clean_listings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw records to typed listings.
 
     Rows missing any of the 13 fields (or with a NaN rating) go first; the
     conversions then never drop a row: unreadable text becomes NULL, and a
     missing price becomes 0.  Filter and projection only, so no shuffle.
+    Columns named in ``keep`` are carried through in front of the typed ones.
     """
     complete = drop_incomplete(raw, RAW_COLUMNS)
     narrowed = drop_columns(complete, DISPLAY_COLUMNS)
@@ -49,7 +50,7 @@ def clean_listings(raw: DataFrame) -> DataFrame:
             "last_updated": month_name_date("last_updated"),
         }
     )
-    return fill_missing(typed, {"price": 0}).select(*TYPED_COLUMNS)
+    return fill_missing(typed, {"price": 0}).select(*keep, *TYPED_COLUMNS)
 
 
 def keep_latest(typed: DataFrame) -> DataFrame:
