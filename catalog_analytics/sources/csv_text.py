@@ -72,20 +72,30 @@ def parse_fields(text: Column) -> Column:
     return F.from_csv(text, _TEXT_SCHEMA, options)
 
 
-def quarantine(lines: DataFrame) -> DataFrame:
-    """Lines that are not well-formed 13-field records, with the reason."""
-    kinds = distinct_lines(lines).withColumn("reason", line_kind(F.col("line")))
+def flagged_lines(lines: DataFrame) -> DataFrame:
+    """Malformed lines of already de-duplicated input, with the reason."""
+    kinds = lines.withColumn("reason", line_kind(F.col("line")))
     flagged = kinds.where(F.col("reason").isin(QUOTING, TOO_FEW, TOO_MANY))
     return flagged.select("file", "line_no", "reason", "line")
 
 
+def quarantine(lines: DataFrame) -> DataFrame:
+    """Lines that are not well-formed 13-field records, with the reason."""
+    return flagged_lines(distinct_lines(lines))
+
+
 def records(lines: DataFrame) -> DataFrame:
     """One row of 13 raw fields per data line; ``rating`` is read as a double.
 
     Header, blank and badly quoted lines give no row; lines with too few or
     too many fields are padded with NULL or cut, as a CSV reader does.
     """
-    kinds = distinct_lines(lines).withColumn("__kind", line_kind(F.col("line")))
+    return parsed_records(distinct_lines(lines))
+
+
+def parsed_records(lines: DataFrame) -> DataFrame:
+    """``records`` for input that already holds one row per (file, line_no)."""
+    kinds = lines.withColumn("__kind", line_kind(F.col("line")))
     data = kinds.where(F.col("__kind").isin(RECORD, TOO_FEW, TOO_MANY))
     parsed = data.select("file", "line_no", parse_fields(clean_text(F.col("line"))).alias("__f"))
     fields = [
