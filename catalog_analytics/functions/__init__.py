@@ -7,6 +7,7 @@ from catalog_analytics.functions.conversions import (
     price_units,
     whole_number,
 )
+from catalog_analytics.functions.hashing import unit_hash
 from catalog_analytics.functions.text import normalised_name
 from catalog_analytics.functions.time import utc_day, utc_month
 
@@ -16,6 +17,7 @@ __all__ = [
     "narrow_float",
     "normalised_name",
     "price_units",
+    "unit_hash",
     "utc_day",
     "utc_month",
     "whole_number",

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalog_analytics.functions.hashing import unit_hash
+
 
 def lookup(df: DataFrame, column: str, value: object, columns: Sequence[str] | None = None) -> DataFrame:
     """Every row whose ``column`` equals ``value`` exactly, duplicates included."""
@@ -84,5 +86,4 @@ def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> Dat
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    unit = (F.xxhash64(F.lit(seed), F.col(key)) & F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
-    return df.where(unit < F.lit(fraction))
+    return df.where(unit_hash(key, seed) < F.lit(fraction))
