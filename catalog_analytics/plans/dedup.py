@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from catalog_analytics.functions import normalised_name
 from catalog_analytics.operators.aggregates import stage_counts
-from catalog_analytics.operators.dedup import duplicate_groups, rank_within, repeated_rows
+from catalog_analytics.operators.dedup import duplicate_groups, repeated_rows
+from catalog_analytics.operators.numbering import number_within
 from catalog_analytics.operators.selection import lookup, preview
 from catalog_analytics.plans.listings import (
     LATEST_SQL,
@@ -29,10 +30,12 @@ def typed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ranked_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each app's typed rows numbered from newest to oldest version."""
-    return rank_within(typed(spark, sf_dir), [APP_KEY], LATEST_ORDER).withColumn(
-        "ranking", F.col("ranking").cast("int")
-    )
+    """Each app's typed rows numbered from newest to oldest version.
+
+    The numbering is range-partitioned, so an app with a third of all rows is
+    spread over many tasks instead of one window partition.
+    """
+    return number_within(typed(spark, sf_dir), APP_KEY, LATEST_ORDER, "ranking")
 
 
 def latest_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

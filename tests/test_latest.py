@@ -131,3 +131,26 @@ def test_empty_input_keeps_schema(spark):
     empty = typed_frame(spark, [])
     assert keep_latest(empty).schema == empty.schema
     assert reports.installs_by_category(keep_latest(empty)).count() == 0
+
+
+def test_range_numbering_equals_window_numbering(spark, sf_dir):
+    from collections import Counter
+
+    from catalog_analytics.operators.dedup import rank_within
+    from catalog_analytics.operators.numbering import number_within
+
+    typed = typed_listings(spark, sf_dir)
+    window = Counter(tuple(r) for r in rank_within(typed, [APP_KEY], LATEST_ORDER).collect())
+    for partitions in (3, 16):
+        ranged = number_within(typed, APP_KEY, LATEST_ORDER, partitions=partitions)
+        assert Counter(tuple(r) for r in ranged.collect()) == window
+
+
+def test_range_numbering_splits_a_hot_key(spark):
+    rows = [row(app="hot", reviews=i) for i in range(500)] + [row(app="cold", reviews=i) for i in range(5)]
+    from catalog_analytics.operators.numbering import number_within
+
+    ranked = number_within(typed_frame(spark, rows), APP_KEY, LATEST_ORDER, partitions=8)
+    hot = ranked.where("app = 'hot'").select("reviews", "ranking").collect()
+    assert sorted(r.ranking for r in hot) == list(range(1, 501))
+    assert all(r.ranking == 500 - r.reviews for r in hot)
