@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalog_analytics.session import ensure_checkpoint_dir
+
 
 def _position(chunk: str, run: str) -> Column:
     return F.struct(F.col(chunk).alias("chunk"), F.col(run).alias("run"))
@@ -29,13 +31,23 @@ def value_periods(
     time: str,
     value: str,
     chunk_seconds: int = 3600,
+    distinct: bool = False,
 ) -> DataFrame:
     """One row per period: key, value, valid_from, valid_to, rows.
 
     Rows are ordered by ``time`` then ``value`` ascending.  ``valid_to`` is the
-    start of the key's next period (NULL for the last one).
+    start of the key's next period (NULL for the last one).  With ``distinct``,
+    rows identical in every column of ``df`` count once.
+
+    The input is shuffled once, by (key, chunk); the de-duplication and the
+    runs inside chunks reuse that partitioning.  The local runs are then
+    checkpointed, and only they and the chunk summaries move again.  Runs the
+    checkpoint eagerly.
     """
-    rows = df.select(key, time, value).withColumn("__chunk", _chunk_of(F.col(time), chunk_seconds))
+    rows = df.withColumn("__chunk", _chunk_of(F.col(time), chunk_seconds)).repartition(key, "__chunk")
+    if distinct:
+        rows = rows.dropDuplicates(df.columns + ["__chunk"])
+    rows = rows.select(key, time, value, "__chunk")
 
     # 1. Runs inside each (key, chunk).
     in_chunk = Window.partitionBy(key, "__chunk").orderBy(time, value)
@@ -47,6 +59,10 @@ def value_periods(
         F.min(time).alias("__start"),
         F.count(F.lit(1)).alias("__rows"),
     )
+    # Both the runs and the chunk summaries read the local runs: checkpoint them
+    # to the shared folder so the input is scanned and shuffled once.
+    ensure_checkpoint_dir(df.sparkSession)
+    local = local.checkpoint()
 
     # 2. Per-chunk summaries: first and last run values and the number of runs.
     chunks = local.groupBy(key, "__chunk").agg(

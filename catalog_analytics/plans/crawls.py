@@ -48,8 +48,8 @@ def version_history(raw: DataFrame) -> DataFrame:
 
     Identical records count once; rows are ordered by crawl time, ties by version.
     """
-    crawls = raw.where(F.col("app").isNotNull() & F.col("current_ver").isNotNull()).distinct()
-    periods = value_periods(crawls, "app", "crawled_at", "current_ver")
+    crawls = raw.where(F.col("app").isNotNull() & F.col("current_ver").isNotNull())
+    periods = value_periods(crawls, "app", "crawled_at", "current_ver", distinct=True)
     return periods.select(
         "app", "current_ver", "valid_from", "valid_to", F.col("rows").alias("crawls")
     )
