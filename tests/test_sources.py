@@ -27,7 +27,10 @@ def rows(df) -> Counter:
 def test_csv_files_round_trip_exactly(spark, small_dir):
     raw = read_listings(spark, small_dir).select(*RAW_COLUMNS)
     folder = os.path.join(tempfile.mkdtemp(prefix="csv-"), "drop")
-    raw.toDF(*HEADER_NAMES).write.options(header=True, escape='"').csv(folder)
+    # Spark's writer trims spaces unless told not to; names may end in a space.
+    raw.toDF(*HEADER_NAMES).write.options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(folder)
     schema = ", ".join(f"`{c}` {'double' if c == 'rating' else 'string'}" for c in RAW_COLUMNS)
     back = read_csv(spark, folder, schema)
     assert back.columns == list(RAW_COLUMNS)
