@@ -104,7 +104,7 @@ def conversion_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shifted_records(raw: DataFrame) -> DataFrame:
     """Records whose fields slid one column left: the category holds 'NaN' or a number."""
     category = F.trim(F.col("category"))
-    return raw.where((category == "NaN") | category.rlike(r"^[0-9]+([.][0-9]*)?$"))
+    return raw.where((category == "NaN") | category.rlike(r"^[0-9]+([.][0-9]+)?$"))
 
 
 # Reference SQL (DuckDB) for the conversion audits.
@@ -166,5 +166,5 @@ SELECT 'last_updated', CAST(count(*) FILTER (
 """
 SHIFTED_RECORDS_SQL = """
 SELECT * FROM listings
-WHERE trim(category) = 'NaN' OR regexp_matches(trim(category), '^[0-9]+([.][0-9]*)?$')
+WHERE trim(category) = 'NaN' OR regexp_matches(trim(category), '^[0-9]+([.][0-9]+)?$')
 """
