@@ -191,3 +191,26 @@ SELECT * FROM latest
     " typed AS",
     1,
 )
+NAME_CASE_VARIANTS_SQL = f"""
+WITH typed AS ({TYPED_SQL})
+SELECT lower(trim(regexp_replace(app, '\\s+', ' ', 'g'))) AS name,
+       CAST(count(DISTINCT app) AS BIGINT) AS variants, CAST(count(*) AS BIGINT) AS row_count
+FROM typed GROUP BY 1 HAVING count(DISTINCT app) > 1
+"""
+_SAME = " AND ".join(
+    f"o.{c} IS NOT DISTINCT FROM n.{c}"
+    for c in ("category", "rating", "reviews", "installs", "price", "last_updated",
+              "current_version", "android_version")
+)
+LATEST_SNAPSHOT_DIFF_SQL = f"""
+WITH listings_before AS (
+  SELECT * FROM listings WHERE crawled_at < TIMESTAMPTZ '2018-05-01 00:00:00+00'),
+typed AS ({TYPED_SQL}),
+latest AS ({LATEST_SQL}),
+typed_old AS ({TYPED_SQL.replace("FROM listings", "FROM listings_before")}),
+latest_old AS ({LATEST_SQL.replace("FROM typed", "FROM typed_old")})
+SELECT coalesce(n.app, o.app) AS app,
+       CASE WHEN o.app IS NULL THEN 'added' WHEN n.app IS NULL THEN 'removed'
+            WHEN {_SAME} THEN 'unchanged' ELSE 'changed' END AS change
+FROM latest n FULL OUTER JOIN latest_old o ON n.app = o.app
+"""
