@@ -8,16 +8,24 @@ restart with the same checkpoint resumes where the last run stopped.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from catalog_analytics.functions import utc_day
 from catalog_analytics.operators.dedup import keep_first
 from catalog_analytics.plans.listings import clean_listings, keep_latest
-from catalog_analytics.plans.reports import installs_by_category
-from catalog_analytics.schema import APP_KEY, LATEST_ORDER, LISTING_COLUMNS, TYPED_COLUMNS
+from catalog_analytics.schema import (
+    APP_KEY,
+    LATEST_ORDER,
+    LISTING_COLUMNS,
+    SHIFTED_CATEGORY,
+    TYPED_COLUMNS,
+    TYPED_DDL,
+)
 
 # Copies and late rows arrive at most 30 days after their crawl time; one more
 # day of margin keeps a row arriving exactly on that bound.
@@ -113,24 +121,92 @@ def write_latest(stream: DataFrame, output: str, checkpoint: str, once: bool = T
     return keep_first(changes, [APP_KEY], LATEST_ORDER)
 
 
-def _totals_writer(output: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        totals = installs_by_category(batch)
-        totals.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(output)
-
-    return write
+_STATE_COLUMNS = [c for c in TYPED_COLUMNS if c != APP_KEY]
+_STATE_DDL = ", ".join(
+    part for part in TYPED_DDL.split(", ") if not part.startswith(f"{APP_KEY} ")
+)
+_DELTA_DDL = "category string, installs_delta long, valued_delta int, rows_delta int"
+_DELTA_COLUMNS = ["category", "installs_delta", "valued_delta", "rows_delta"]
+
+
+def _plain(value):
+    """A pandas cell as a Python value, with NaN and NaT read as NULL."""
+    if value is None:
+        return None
+    try:
+        if pd.isna(value):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return value.item() if hasattr(value, "item") else value
+
+
+def _rank(row: tuple) -> tuple:
+    """Sort key whose maximum is the first row under the latest order (NULLs lowest)."""
+    values = dict(zip(_STATE_COLUMNS, row))
+    return tuple((values[c] is not None, values[c] if values[c] is not None else 0) for c in LATEST_ORDER)
+
+
+def _counted(row: tuple | None, sign: int) -> list:
+    """The installs contribution of a latest row, or nothing for the shifted category."""
+    if row is None:
+        return []
+    values = dict(zip(_STATE_COLUMNS, row))
+    category, installs = values["category"], values["installs"]
+    if category is None or category == SHIFTED_CATEGORY:
+        return []
+    valued = installs is not None
+    return [(category, sign * installs if valued else None, sign * int(valued), sign)]
+
+
+def _install_deltas(key, batches, state):
+    """Per app: keep the current latest row in state; when a new row replaces it,
+    emit its installs leaving the old category and joining the new one."""
+    current = tuple(state.get) if state.exists else None
+    best = current
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        # The chunk's first row under the latest order; only it can replace the best.
+        ordered = pdf.sort_values(list(LATEST_ORDER), ascending=False, na_position="last", kind="mergesort")
+        candidate = tuple(_plain(v) for v in ordered[_STATE_COLUMNS].iloc[0])
+        if best is None or _rank(candidate) > _rank(best):
+            best = candidate
+    if best is not None and best != current:
+        state.update(best)
+        yield pd.DataFrame(_counted(current, -1) + _counted(best, 1), columns=_DELTA_COLUMNS)
+
+
+def category_install_deltas(stream: DataFrame) -> DataFrame:
+    """Changes to per-category install totals as each app's latest row changes."""
+    typed = clean_listings(stream)
+    return typed.groupBy(APP_KEY).applyInPandasWithState(
+        _install_deltas, _DELTA_DDL, _STATE_DDL, "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def write_category_installs(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame:
     """Keep total installs per category current over one row per app; return them.
 
-    The per-app state runs in complete mode, so when an app's row is replaced
-    its old installs leave the old category's total.  Each batch appends the
-    totals it computed, tagged with its batch id; the current totals are the
-    highest batch's rows.
+    Per app, the state holds the current latest row; a replacing row moves its
+    installs from the old category to the new one as two deltas, so a batch
+    costs in proportion to its changes.  The deltas are summed per category in
+    state; each batch appends the categories it changed, tagged with its batch
+    id, and the current total of a category is its highest batch's row.
     """
-    writer = latest_state(stream).writeStream.outputMode("complete").foreachBatch(_totals_writer(output))
+    deltas = category_install_deltas(stream)
+    totals = deltas.groupBy("category").agg(
+        F.sum("installs_delta").alias("total"),
+        F.sum("valued_delta").alias("valued"),
+        F.sum("rows_delta").alias("rows"),
+    )
+    writer = totals.writeStream.outputMode("update").foreachBatch(_tagged_appender(output))
     run(writer, checkpoint, once)
     written = stream.sparkSession.read.parquet(output)
-    last = written.select(F.max("batch_id")).scalar()
-    return written.where(F.col("batch_id") == last).select("category", "total").distinct()
+    current = written.groupBy("category").agg(
+        F.max_by(F.struct("total", "valued", "rows"), "batch_id").alias("now")
+    )
+    return current.where(F.col("now.rows") > 0).select(
+        "category",
+        F.when(F.col("now.valued") > 0, F.col("now.total")).cast("bigint").alias("total"),
+    )
