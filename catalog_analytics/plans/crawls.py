@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_analytics.functions import utc_day, utc_month
+from catalog_analytics.functions import digits_to_long, utc_day, utc_month
+from catalog_analytics.plans.listings import latest_listings, with_latest
 from catalog_analytics.operators.runs import value_periods
 from catalog_analytics.sources.published import publish_table
 from catalog_analytics.sources.tables import read_listings
@@ -96,3 +97,69 @@ SELECT app, current_ver, valid_from,
        lead(valid_from) OVER (PARTITION BY app ORDER BY period) AS valid_to, crawls
 FROM periods
 """
+
+
+def install_bucket_moves(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apps whose install bucket at their last crawl differs from their first crawl.
+
+    The first and last rows per app are found with ``min_by``/``max_by`` over
+    the crawl time, which combine map-side, so the hot app is never gathered.
+    Ties in crawl time are broken by the bucket, so the result is fixed.
+    """
+    raw = read_listings(spark, sf_dir).where(F.col("app").isNotNull())
+    bucket = digits_to_long("installs")
+    per_app = raw.groupBy("app").agg(
+        F.min_by(bucket, F.struct(F.col("crawled_at"), bucket)).alias("first_installs"),
+        F.max_by(bucket, F.struct(F.col("crawled_at"), bucket)).alias("last_installs"),
+    )
+    moved = per_app.where(~F.col("first_installs").eqNullSafe(F.col("last_installs")))
+    direction = (
+        F.when(F.col("first_installs").isNull() | F.col("last_installs").isNull(), "unknown")
+        .when(F.col("last_installs") > F.col("first_installs"), "up")
+        .otherwise("down")
+    )
+    return moved.select("app", "first_installs", "last_installs", direction.alias("direction"))
+
+
+def version_churn_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Version periods per app, averaged per category of the app's latest row.
+
+    Shows where apps ship new versions most often.  Periods are counted per app
+    first, so the join to the latest rows sees one row per app on each side.
+    """
+    periods = version_history(read_listings(spark, sf_dir)).groupBy("app").agg(
+        F.count(F.lit(1)).alias("periods")
+    )
+    latest = latest_listings(spark, sf_dir).select("app", "category")
+    return latest.join(periods, "app").groupBy("category").agg(
+        F.count(F.lit(1)).alias("apps"),
+        F.sum("periods").alias("periods"),
+        F.avg(F.col("periods").cast("double")).alias("periods_per_app"),
+    )
+
+
+INSTALL_BUCKET_MOVES_SQL = """
+WITH typed AS (
+  SELECT app, crawled_at, TRY_CAST(regexp_replace(installs, '[^0-9]', '', 'g') AS BIGINT) AS bucket
+  FROM listings WHERE app IS NOT NULL),
+ranked AS (
+  SELECT app, bucket,
+         row_number() OVER (PARTITION BY app ORDER BY crawled_at, bucket NULLS FIRST) AS first_rank,
+         row_number() OVER (PARTITION BY app ORDER BY crawled_at DESC, bucket DESC NULLS LAST) AS last_rank
+  FROM typed),
+ends AS (
+  SELECT app, max(bucket) FILTER (WHERE first_rank = 1) AS first_installs,
+         max(bucket) FILTER (WHERE last_rank = 1) AS last_installs
+  FROM ranked GROUP BY app)
+SELECT app, first_installs, last_installs,
+       CASE WHEN first_installs IS NULL OR last_installs IS NULL THEN 'unknown'
+            WHEN last_installs > first_installs THEN 'up' ELSE 'down' END AS direction
+FROM ends WHERE first_installs IS DISTINCT FROM last_installs
+"""
+VERSION_CHURN_BY_CATEGORY_SQL = with_latest(f"""
+, history AS ({APP_VERSION_HISTORY_SQL}),
+periods AS (SELECT app, count(*) AS periods FROM history GROUP BY app)
+SELECT l.category, CAST(count(*) AS BIGINT) AS apps, CAST(sum(p.periods) AS BIGINT) AS periods,
+       avg(CAST(p.periods AS DOUBLE)) AS periods_per_app
+FROM latest l JOIN periods p ON l.app = p.app GROUP BY l.category
+""")

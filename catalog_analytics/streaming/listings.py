@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -107,18 +108,72 @@ def write_daily_counts(stream: DataFrame, output: str, checkpoint: str, once: bo
     )
 
 
+def _change_appender(output: str):
+    def append(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumn("batch_id", F.lit(batch_id))
+        tagged.write.mode("append").partitionBy("batch_id").parquet(f"{output}/changes")
+
+    return append
+
+
+def _snapshots(spark: SparkSession, output: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{output}/snapshots")
+    except AnalysisException:
+        return None
+
+
+def read_latest(spark: SparkSession, output: str, upto: int | None = None) -> DataFrame:
+    """The latest table kept by ``write_latest``: the newest snapshot, plus the
+    changes of later batches (up to ``upto`` when given), one row per app.
+
+    Log partitions older than the snapshot are pruned at run time, so a read
+    costs the snapshot and the recent changes, not the whole history.
+    """
+    changes = spark.read.parquet(f"{output}/changes")
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= F.lit(upto))
+    snapshots = _snapshots(spark, output)
+    if snapshots is None:
+        rows = changes.select(*TYPED_COLUMNS)
+    else:
+        newest = snapshots.select(F.max("upto")).scalar()
+        base = snapshots.where(F.col("upto") == newest).select(*TYPED_COLUMNS)
+        rows = base.unionByName(changes.where(F.col("batch_id") > newest).select(*TYPED_COLUMNS))
+    return keep_first(rows, [APP_KEY], LATEST_ORDER)
+
+
+def compact_latest(spark: SparkSession, output: str) -> None:
+    """Write a snapshot of the latest table as of the last committed batch.
+
+    The snapshot goes to a new ``upto=<batch>`` partition; nothing is deleted.
+    A snapshot written twice for the same batch holds identical rows, which the
+    read removes like any other repeated row.
+    """
+    last = spark.read.parquet(f"{output}/changes").agg(F.max("batch_id")).first()[0]
+    snapshots = _snapshots(spark, output)
+    if last is None:
+        return
+    if snapshots is not None and snapshots.where(F.col("upto") >= last).limit(1).count():
+        return
+    snapshot = read_latest(spark, output, upto=last).withColumn("upto", F.lit(last))
+    snapshot.write.mode("append").partitionBy("upto").parquet(f"{output}/snapshots")
+
+
 def write_latest(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame:
     """Keep the latest row per app current; return the latest table.
 
     The streaming aggregation keeps one row per app in state and emits the apps
-    a batch changed.  Those rows are appended under ``output``; the table is the
-    first row per app over everything appended, which is what the state holds.
-    Replays append rows that are already there and change nothing.
+    a batch changed.  Those rows are appended to a change log partitioned by
+    batch id; after a run the log is compacted into a snapshot.  Replays append
+    rows that are already there and change nothing.
     """
-    writer = latest_state(stream).writeStream.outputMode("update").foreachBatch(_tagged_appender(output))
+    writer = latest_state(stream).writeStream.outputMode("update").foreachBatch(_change_appender(output))
     run(writer, checkpoint, once)
-    changes = stream.sparkSession.read.parquet(output).select(*TYPED_COLUMNS)
-    return keep_first(changes, [APP_KEY], LATEST_ORDER)
+    spark = stream.sparkSession
+    if once:
+        compact_latest(spark, output)
+    return read_latest(spark, output)
 
 
 _STATE_COLUMNS = [c for c in TYPED_COLUMNS if c != APP_KEY]
