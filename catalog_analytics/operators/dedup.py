@@ -89,3 +89,21 @@ def merge_first(
     merged = stored.join(fresh, keys, "full_outer")
     winner = F.greatest(F.col("__old"), F.col("__new"))
     return merged.select(*keys, *[winner.getField(c).alias(c) for c in payload]).select(*current.columns)
+
+
+def compare_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Classify each key as added, removed, changed or unchanged between two snapshots.
+
+    Both sides hold one row per key; rows are compared NULL-safely on all columns.
+    """
+    payload = [c for c in new.columns if c != key]
+    o = old.select(key, F.struct(*payload).alias("__old"))
+    n = new.select(key, F.struct(*payload).alias("__new"))
+    joined = o.join(n, key, "full_outer")
+    change = (
+        F.when(F.col("__old").isNull(), "added")
+        .when(F.col("__new").isNull(), "removed")
+        .when(F.col("__old").eqNullSafe(F.col("__new")), "unchanged")
+        .otherwise("changed")
+    )
+    return joined.select(key, change.alias("change"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from catalog_analytics.functions import normalised_name
 from catalog_analytics.operators.aggregates import stage_counts
-from catalog_analytics.operators.dedup import duplicate_groups, repeated_rows
+from catalog_analytics.operators.dedup import duplicate_groups, order_struct, repeated_rows
 from catalog_analytics.operators.numbering import number_within
 from catalog_analytics.operators.selection import lookup, preview
 from catalog_analytics.plans.listings import (
@@ -19,7 +19,13 @@ from catalog_analytics.plans.listings import (
     keep_latest,
     with_latest,
 )
-from catalog_analytics.schema import APP_KEY, DUPLICATE_KEYS, LATEST_ORDER, TYPED_COLUMNS
+from catalog_analytics.schema import (
+    APP_KEY,
+    DUPLICATE_KEYS,
+    LATEST_ORDER,
+    RAW_COLUMNS,
+    TYPED_COLUMNS,
+)
 from catalog_analytics.sources.tables import read_listings
 
 SNAPSHOT_CUTOFF = dt.datetime(2018, 5, 1, tzinfo=dt.timezone.utc)
@@ -65,10 +71,22 @@ def duplicate_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rows at each stage: raw records, typed rows, latest rows."""
+    """Rows at each stage: raw records, typed rows, latest rows.
+
+    One scan answers all three: typed rows are the complete raw rows, and the
+    latest rows are one per distinct app among them.
+    """
     raw = read_listings(spark, sf_dir)
-    rows = clean_listings(raw)
-    return stage_counts({"raw": raw, "typed": rows, "latest": keep_latest(rows)})
+    complete = F.lit(True)
+    for c in RAW_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    complete = complete & ~F.isnan("rating")
+    counts = raw.agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count_if(complete).alias("typed"),
+        F.count_distinct(F.when(complete, F.col("app"))).alias("latest"),
+    )
+    return counts.select(F.expr("stack(3, 'raw', raw, 'typed', typed, 'latest', latest) AS (stage, n)"))
 
 
 def app_lookup(spark: SparkSession, sf_dir: str, app: str = "Zumo Flashlight") -> DataFrame:
@@ -111,27 +129,28 @@ def latest_as_of(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = SNAPSHO
     return keep_latest(clean_listings(raw))
 
 
-def snapshot_diff(old: DataFrame, new: DataFrame, key: str = APP_KEY) -> DataFrame:
-    """Classify each key as added, removed, changed or unchanged between two snapshots.
+def latest_snapshot_diff(
+    spark: SparkSession, sf_dir: str, cutoff: dt.datetime = SNAPSHOT_CUTOFF
+) -> DataFrame:
+    """How each app's latest row changed from the snapshot before ``cutoff`` to now.
 
-    Both sides hold one row per key; rows are compared NULL-safely on all columns.
+    Both snapshots come from one grouped aggregation: per app, the first row
+    under the latest order over all rows, and over the rows crawled before
+    ``cutoff``.  One scan and one shuffle, and no join.
     """
-    payload = [c for c in new.columns if c != key]
-    o = old.select(key, F.struct(*payload).alias("__old"))
-    n = new.select(key, F.struct(*payload).alias("__new"))
-    joined = o.join(n, key, "full_outer")
+    rows = clean_listings(read_listings(spark, sf_dir), keep=("crawled_at",))
+    payload = [c for c in TYPED_COLUMNS if c != APP_KEY]
+    ranked = order_struct(LATEST_ORDER, payload)
+    before = F.col("crawled_at") < F.lit(cutoff)
+    both = rows.groupBy(APP_KEY).agg(
+        F.max(ranked).alias("__new"), F.max(F.when(before, ranked)).alias("__old")
+    )
     change = (
         F.when(F.col("__old").isNull(), "added")
-        .when(F.col("__new").isNull(), "removed")
         .when(F.col("__old").eqNullSafe(F.col("__new")), "unchanged")
         .otherwise("changed")
     )
-    return joined.select(key, change.alias("change"))
-
-
-def latest_snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How each app's latest row changed from the 2018-05-01 snapshot to now."""
-    return snapshot_diff(latest_as_of(spark, sf_dir), latest_rows(spark, sf_dir))
+    return both.select(APP_KEY, change.alias("change"))
 
 
 # Reference SQL (DuckDB) over a ``listings`` view.

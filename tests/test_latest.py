@@ -154,3 +154,12 @@ def test_range_numbering_splits_a_hot_key(spark):
     hot = ranked.where("app = 'hot'").select("reviews", "ranking").collect()
     assert sorted(r.ranking for r in hot) == list(range(1, 501))
     assert all(r.ranking == 500 - r.reviews for r in hot)
+
+
+def test_compare_snapshots_classifies_each_key(spark):
+    from catalog_analytics.operators.dedup import compare_snapshots
+
+    old = spark.createDataFrame([("a", 1, None), ("b", 2, "x"), ("c", 3, "y")], "k string, v int, w string")
+    new = spark.createDataFrame([("a", 1, None), ("b", 5, "x"), ("d", 4, "z")], "k string, v int, w string")
+    got = {r.k: r.change for r in compare_snapshots(old, new, "k").collect()}
+    assert got == {"a": "unchanged", "b": "changed", "c": "removed", "d": "added"}
