@@ -3,7 +3,7 @@
 Rows are split into training and held-out parts by a hash of the app name, so
 the split is the same on any cluster.  Each query trains on the training part
 and returns the held-out rows with their predictions, which is what a
-team uses to judge and then apply the model.
+team uses to evaluate the model before applying it.
 """
 
 from __future__ import annotations
