@@ -27,3 +27,18 @@ def test_full_run_publishes_every_report(spark, small_dir):
     assert manifest["row_counts"] == 3 and manifest["duplicate_audit"] == 2
     audit = {r.stage: r.duplicate_groups for r in spark.table("run_duplicate_audit").collect()}
     assert audit["latest"] == 0 and audit["typed"] > 0
+
+
+def test_command_line_writes_a_report(spark, small_dir):
+    import os
+    import tempfile
+
+    from catalog_analytics.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "installs")
+    main(["report", "installs_by_category", small_dir, out])
+    from catalog_analytics.plans import reports
+
+    want = reports.installs_by_category_query(spark, small_dir)
+    got = spark.read.parquet(out)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
