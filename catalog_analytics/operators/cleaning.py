@@ -8,6 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from catalog_analytics.functions.conversions import (
+    MONTH_NAME_FORMATS,
+    digits_to_long,
+    month_name_date,
+    narrow_float,
+    price_units,
+    whole_number,
+)
+
 
 def _resolve(df: DataFrame, names: Iterable[str]) -> list[str]:
     """Map names to the DataFrame's own column names, ignoring case."""
@@ -58,3 +67,30 @@ def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     by_lower = {c.lower(): c for c in df.columns}
     present = {by_lower[n.lower()]: v for n, v in defaults.items() if n.lower() in by_lower}
     return df.na.fill(present)
+
+
+# Table-level conversions: each replaces the named text columns by typed ones.
+
+def clean_integers(df: DataFrame, columns: Iterable[str], data_type: str = "int") -> DataFrame:
+    """Whole part of plain decimal text as integers; anything else becomes NULL."""
+    return convert(df, columns, lambda c: whole_number(c, data_type))
+
+
+def narrow_floats(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Doubles narrowed to 32-bit floats."""
+    return convert(df, columns, narrow_float)
+
+
+def clean_counts(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Bucket text such as '10,000+' as 64-bit counts (digits only)."""
+    return convert(df, columns, digits_to_long)
+
+
+def clean_prices(df: DataFrame, columns: Iterable[str], symbol: str = "$") -> DataFrame:
+    """Price text in whole currency units, the currency symbol removed."""
+    return convert(df, columns, lambda c: price_units(c, symbol))
+
+
+def clean_dates(df: DataFrame, columns: Iterable[str], formats: tuple[str, ...] = MONTH_NAME_FORMATS) -> DataFrame:
+    """Month-name date text as dates, trying each format in turn."""
+    return convert(df, columns, lambda c: month_name_date(c, formats))

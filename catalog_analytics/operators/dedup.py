@@ -63,6 +63,20 @@ def duplicate_groups(df: DataFrame, keys: Sequence[str], name: str = "duplicates
     )
 
 
+def audit_duplicates(stages: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Per named stage, the number of duplicate groups on ``keys`` (64-bit)."""
+    parts = [
+        duplicate_groups(df, keys).agg(F.count(F.lit(1)).alias("duplicate_groups")).select(
+            F.lit(stage).alias("stage"), "duplicate_groups"
+        )
+        for stage, df in stages.items()
+    ]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     """Rows that occur more than once, identical in every column, with their count."""
     return (

@@ -23,7 +23,7 @@ from catalog_analytics.operators.cleaning import (
     rename_columns,
 )
 from catalog_analytics.plans.listings import TYPED_SQL, clean_listings
-from catalog_analytics.schema import DISPLAY_COLUMNS, RAW_COLUMNS, REPORT_NAMES
+from catalog_analytics.schema import RAW_COLUMNS, REPORT_NAMES
 from catalog_analytics.sources.tables import read_listings
 
 

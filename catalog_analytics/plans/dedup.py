@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_analytics.functions import normalised_name
-from catalog_analytics.operators.aggregates import stage_counts
-from catalog_analytics.operators.dedup import duplicate_groups, order_struct, repeated_rows
+from catalog_analytics.operators.dedup import (
+    audit_duplicates,
+    duplicate_groups,
+    order_struct,
+    repeated_rows,
+)
 from catalog_analytics.operators.numbering import number_within
 from catalog_analytics.operators.selection import lookup, preview
 from catalog_analytics.plans.listings import (
@@ -62,12 +66,7 @@ def typed_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def duplicate_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Duplicate groups among typed rows and among latest rows (the latter is 0)."""
     rows = typed(spark, sf_dir)
-    stages = {"typed": rows, "latest": keep_latest(rows)}
-    counts = stage_counts(
-        {name: duplicate_groups(df, DUPLICATE_KEYS) for name, df in stages.items()},
-        name="duplicate_groups",
-    )
-    return counts
+    return audit_duplicates({"typed": rows, "latest": keep_latest(rows)}, DUPLICATE_KEYS)
 
 
 def row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def clean_listings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             "price": price_units("price"),
             "last_updated": month_name_date("last_updated"),
         }
-    )
+    )  # one projection; the table-level clean_* operators do the same column by column
     return fill_missing(typed, {"price": 0}).select(*keep, *TYPED_COLUMNS)
 
 

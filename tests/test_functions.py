@@ -72,3 +72,25 @@ def test_utc_buckets_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert row[0] == dt.date(2018, 3, 31) and row[1] == dt.date(2018, 3, 1)
+
+
+def test_table_level_conversions(spark):
+    from catalog_analytics.operators.cleaning import (
+        clean_counts,
+        clean_dates,
+        clean_integers,
+        clean_prices,
+        narrow_floats,
+    )
+
+    df = spark.createDataFrame(
+        [("12.7", "10,000+", "$4.99", "Feb 9, 2016", 4.1)], "Reviews string, installs string, price string, d string, r double"
+    )
+    df = clean_integers(df, ["reviews"])
+    df = clean_counts(df, ["installs"])
+    df = clean_prices(df, ["price"])
+    df = clean_dates(df, ["d"])
+    df = narrow_floats(df, ["r"])
+    row = df.first()
+    assert (row.Reviews, row.installs, row.price, row.d) == (12, 10000, 4, dt.date(2016, 2, 9))
+    assert dict(df.dtypes) == {"Reviews": "int", "installs": "bigint", "price": "int", "d": "date", "r": "float"}
