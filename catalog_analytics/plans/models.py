@@ -82,24 +82,30 @@ def rating_predictions(latest: DataFrame) -> DataFrame:
 
 def install_bucket_predictions(latest: DataFrame) -> DataFrame:
     """Random forest predicting the install bucket from rating, reviews,
-    category, price and update date; returns held-out rows with predictions."""
+    category, price and update date; returns held-out rows with predictions.
+
+    Labels are indexed on the training rows only, so every held-out row gets a
+    prediction, including one whose bucket never occurs in training.
+    """
     rows = (
         _features(latest)
         .where(F.col("installs").isNotNull())
         .withColumn("bucket", F.col("installs").cast("string"))
         .fillna({"category": "", "rating": 0.0, "age_days": 0.0})
     )
-    label = StringIndexer(inputCol="bucket", outputCol="label", handleInvalid="skip")
-    stages = [label] + _encoded("category") + [
+    training = rows.where(~held_out())
+    labels = StringIndexer(inputCol="bucket", outputCol="label").fit(training)
+    stages = _encoded("category") + [
         VectorAssembler(
             inputCols=["rating", "log_reviews", "category_vec", "price", "age_days"], outputCol="features"
         ),
         RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=10, seed=SEED),
     ]
-    model = Pipeline(stages=stages).fit(rows.where(~held_out()))
-    buckets = model.stages[0].labels
+    model = Pipeline(stages=stages).fit(labels.transform(training))
     predicted = model.transform(rows.where(held_out()))
-    to_bucket = F.element_at(F.array(*[F.lit(b) for b in buckets]), F.col("prediction").cast("int") + 1)
+    to_bucket = F.element_at(
+        F.array(*[F.lit(b) for b in labels.labels]), F.col("prediction").cast("int") + 1
+    )
     return predicted.select(
         "app", "installs", to_bucket.cast("bigint").alias("predicted_installs")
     )

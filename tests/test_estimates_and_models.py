@@ -66,7 +66,9 @@ def test_sample_rate_is_the_same_in_every_category(spark, sf_dir):
 
 
 def test_install_bucket_model_beats_majority_class(spark, sf_dir):
+    latest = dedup.latest_rows(spark, sf_dir).where(F.col("installs").isNotNull())
     pdf = models.install_bucket_model(spark, sf_dir).toPandas()
+    assert len(pdf) == latest.where(models.held_out()).count()
     accuracy = (pdf.installs == pdf.predicted_installs).mean()
     majority = pdf.installs.value_counts(normalize=True).iloc[0]
     assert accuracy > 2 * majority
