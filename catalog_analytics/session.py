@@ -1,7 +1,8 @@
 """Where jobs put the tables and checkpoints they write.
 
 Jobs never pick a machine-local folder: they write under the shared folder the
-cluster names in ``spark.checkpoint.dir``, read from the session.
+cluster names in ``spark.checkpoint.dir``, read from the session, and only when
+it is unset under the warehouse folder.
 """
 
 from __future__ import annotations
@@ -12,14 +13,17 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    When the session names none, the folder falls back to one under the
+    warehouse folder, which a cluster keeps on shared storage as well, and
+    Spark's checkpoint folder is set to it so ``checkpoint()`` works.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/_catalog_analytics_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -34,7 +38,7 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.checkpoint`` at the shared folder and return it."""
+    """Make sure ``DataFrame.checkpoint()`` has a shared folder; return it."""
     path = shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
