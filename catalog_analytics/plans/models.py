@@ -2,8 +2,8 @@
 
 Rows are split into training and held-out parts by a hash of the app name, so
 the split is the same on any cluster.  Each query trains on the training part
-and returns the held-out rows with their predictions, which is what a
-team uses to evaluate the model before applying it.
+and returns every row with its prediction and a ``held_out`` flag; the flagged
+rows are the ones a team evaluates the model on before applying it.
 """
 
 from __future__ import annotations
@@ -54,8 +54,7 @@ def _encoded(column: str) -> list:
 
 def rating_predictions(latest: DataFrame) -> DataFrame:
     """Regularised linear regression predicting the rating from category,
-    installs, reviews, price and Android version; returns held-out rows with
-    predictions.  With little signal in the features the chosen penalty
+    installs, reviews, price and Android version, for every rated app.  With little signal in the features the chosen penalty
     shrinks the model toward the training mean, so it never does worse."""
     rows = _features(latest).where(F.col("rating").between(1.0, 5.0)).fillna(
         {"category": "", "android_version": ""}
@@ -77,15 +76,15 @@ def rating_predictions(latest: DataFrame) -> DataFrame:
         seed=SEED,
     )
     model = Pipeline(stages=stages + [tuned]).fit(rows.where(~held_out()))
-    return model.transform(rows.where(held_out())).select("app", "rating", "prediction")
+    return model.transform(rows).select("app", "rating", "prediction", held_out().alias("held_out"))
 
 
 def install_bucket_predictions(latest: DataFrame) -> DataFrame:
     """Random forest predicting the install bucket from rating, reviews,
-    category, price and update date; returns held-out rows with predictions.
+    category, price and update date, for every app with a known bucket.
 
-    Labels are indexed on the training rows only, so every held-out row gets a
-    prediction, including one whose bucket never occurs in training.
+    Labels are indexed on the training rows only; every row gets a prediction,
+    including one whose bucket never occurs in training.
     """
     rows = (
         _features(latest)
@@ -102,12 +101,12 @@ def install_bucket_predictions(latest: DataFrame) -> DataFrame:
         RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=10, seed=SEED),
     ]
     model = Pipeline(stages=stages).fit(labels.transform(training))
-    predicted = model.transform(rows.where(held_out()))
+    predicted = model.transform(rows)
     to_bucket = F.element_at(
         F.array(*[F.lit(b) for b in labels.labels]), F.col("prediction").cast("int") + 1
     )
     return predicted.select(
-        "app", "installs", to_bucket.cast("bigint").alias("predicted_installs")
+        "app", "installs", to_bucket.cast("bigint").alias("predicted_installs"), held_out().alias("held_out")
     )
 
 

@@ -67,7 +67,9 @@ def test_sample_rate_is_the_same_in_every_category(spark, sf_dir):
 
 def test_install_bucket_model_beats_majority_class(spark, sf_dir):
     latest = dedup.latest_rows(spark, sf_dir).where(F.col("installs").isNotNull())
-    pdf = models.install_bucket_model(spark, sf_dir).toPandas()
+    everything = models.install_bucket_model(spark, sf_dir).toPandas()
+    assert len(everything) == latest.count()
+    pdf = everything[everything.held_out]
     assert len(pdf) == latest.where(models.held_out()).count()
     accuracy = (pdf.installs == pdf.predicted_installs).mean()
     majority = pdf.installs.value_counts(normalize=True).iloc[0]
@@ -80,7 +82,9 @@ def test_rating_model_is_not_materially_worse_than_the_training_mean(spark, sf_d
     latest = dedup.latest_rows(spark, sf_dir).where(F.col("rating").between(1, 5))
     held = latest.where(models.held_out())
     train_mean = latest.where(~models.held_out()).agg(F.avg(F.col("rating").cast("double"))).first()[0]
-    pdf = models.rating_model(spark, sf_dir).toPandas()
+    everything = models.rating_model(spark, sf_dir).toPandas()
+    assert len(everything) == latest.count()
+    pdf = everything[everything.held_out]
     assert len(pdf) == held.count()
     rmse = math.sqrt(((pdf.rating - pdf.prediction) ** 2).mean())
     baseline = math.sqrt(((pdf.rating - train_mean) ** 2).mean())
