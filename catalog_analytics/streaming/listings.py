@@ -116,48 +116,55 @@ def _change_appender(output: str):
     return append
 
 
-def _snapshots(spark: SparkSession, output: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{output}/snapshots")
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
 def read_latest(spark: SparkSession, output: str, upto: int | None = None) -> DataFrame:
-    """The latest table kept by ``write_latest``: the newest snapshot, plus the
-    changes of later batches (up to ``upto`` when given), one row per app.
+    """The latest table kept by ``write_latest``: the newest committed snapshot,
+    plus the changes of later batches (up to ``upto`` when given), one row per app.
 
     Log partitions older than the snapshot are pruned at run time, so a read
-    costs the snapshot and the recent changes, not the whole history.
+    costs the snapshot and the recent changes, not the whole history.  A
+    snapshot counts only once its batch id is in the commit log, so one left
+    half-written by a failure is never read.
     """
     changes = spark.read.parquet(f"{output}/changes")
     if upto is not None:
         changes = changes.where(F.col("batch_id") <= F.lit(upto))
-    snapshots = _snapshots(spark, output)
-    if snapshots is None:
+    commits = _read_or_none(spark, f"{output}/commits")
+    if commits is None:
         rows = changes.select(*TYPED_COLUMNS)
     else:
-        newest = snapshots.select(F.max("upto")).scalar()
+        if upto is not None:
+            commits = commits.where(F.col("upto") <= F.lit(upto))
+        newest = commits.select(F.max("upto")).scalar()
+        snapshots = spark.read.parquet(f"{output}/snapshots")
         base = snapshots.where(F.col("upto") == newest).select(*TYPED_COLUMNS)
-        rows = base.unionByName(changes.where(F.col("batch_id") > newest).select(*TYPED_COLUMNS))
+        newer = changes.where(F.col("batch_id") > F.coalesce(newest, F.lit(-1)))
+        rows = base.unionByName(newer.select(*TYPED_COLUMNS))
     return keep_first(rows, [APP_KEY], LATEST_ORDER)
 
 
 def compact_latest(spark: SparkSession, output: str) -> None:
     """Write a snapshot of the latest table as of the last committed batch.
 
-    The snapshot goes to a new ``upto=<batch>`` partition; nothing is deleted.
-    A snapshot written twice for the same batch holds identical rows, which the
-    read removes like any other repeated row.
+    The snapshot goes to a new ``upto=<batch>`` partition and is then recorded
+    in the commit log; nothing is deleted.  A retry after a failure appends
+    the same rows again, which the read removes like any other repeated row.
     """
     last = spark.read.parquet(f"{output}/changes").agg(F.max("batch_id")).first()[0]
-    snapshots = _snapshots(spark, output)
     if last is None:
         return
-    if snapshots is not None and snapshots.where(F.col("upto") >= last).limit(1).count():
+    commits = _read_or_none(spark, f"{output}/commits")
+    if commits is not None and commits.where(F.col("upto") >= last).limit(1).count():
         return
     snapshot = read_latest(spark, output, upto=last).withColumn("upto", F.lit(last))
     snapshot.write.mode("append").partitionBy("upto").parquet(f"{output}/snapshots")
+    spark.range(1).select(F.lit(last).alias("upto")).write.mode("append").parquet(f"{output}/commits")
 
 
 def write_latest(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame:

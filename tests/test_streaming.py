@@ -97,3 +97,23 @@ def test_feed_ingest_adds_nothing_for_a_second_delivery(spark, small_dir):
     quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
     rows = Counter(tuple(r) for r in quarantined.collect())
     assert rows == Counter(tuple(r) for r in feeds.feed_quarantine(spark, small_dir).collect())
+
+
+def test_uncommitted_snapshot_is_ignored(spark, small_dir, landed):
+    paths, schema = landed
+    inbox = tempfile.mkdtemp(prefix="inbox-")
+    output, checkpoint, source = (os.path.join(inbox, n) for n in ("out", "ckpt", "in"))
+    os.makedirs(source)
+    for i, path in enumerate(paths[:2]):
+        for name in os.listdir(path):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(path, name), os.path.join(source, f"{i}-{name}"))
+    stream = streams.listing_stream(spark, source, schema, files_per_batch=1)
+    streams.write_latest(stream, output, checkpoint, once=True)
+    before = streams.read_latest(spark, output)
+    # A made-up half-written snapshot for a later batch: one wrong row, never committed.
+    bogus = before.limit(1).withColumn("category", F.lit("BOGUS")).withColumn("upto", F.lit(10_000))
+    bogus.write.mode("append").partitionBy("upto").parquet(os.path.join(output, "snapshots"))
+    assert same(streams.read_latest(spark, output), before)
+    streams.compact_latest(spark, output)
+    assert same(streams.read_latest(spark, output), before)
