@@ -14,7 +14,7 @@ from catalog_analytics.operators.dedup import (
     order_struct,
     repeated_rows,
 )
-from catalog_analytics.operators.numbering import number_within
+from catalog_analytics.operators.numbering import number_rows
 from catalog_analytics.operators.selection import lookup, preview
 from catalog_analytics.plans.listings import (
     LATEST_SQL,
@@ -42,10 +42,10 @@ def typed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ranked_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each app's typed rows numbered from newest to oldest version.
 
-    The numbering is range-partitioned, so an app with a third of all rows is
-    spread over many tasks instead of one window partition.
+    An app too large for one task (one may hold a third of all rows) is
+    numbered with range partitioning, spread over many tasks.
     """
-    return number_within(typed(spark, sf_dir), APP_KEY, LATEST_ORDER, "ranking")
+    return number_rows(typed(spark, sf_dir), APP_KEY, LATEST_ORDER, "ranking")
 
 
 def latest_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

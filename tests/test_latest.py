@@ -163,3 +163,14 @@ def test_compare_snapshots_classifies_each_key(spark):
     new = spark.createDataFrame([("a", 1, None), ("b", 5, "x"), ("d", 4, "z")], "k string, v int, w string")
     got = {r.k: r.change for r in compare_snapshots(old, new, "k").collect()}
     assert got == {"a": "unchanged", "b": "changed", "c": "removed", "d": "added"}
+
+
+def test_number_rows_takes_either_plan_with_the_same_result(spark, sf_dir):
+    from collections import Counter
+
+    from catalog_analytics.operators.numbering import number_rows
+
+    typed = typed_listings(spark, sf_dir)
+    small = Counter(tuple(r) for r in number_rows(typed, APP_KEY, LATEST_ORDER).collect())
+    large = Counter(tuple(r) for r in number_rows(typed, APP_KEY, LATEST_ORDER, max_window_rows=10).collect())
+    assert small == large
