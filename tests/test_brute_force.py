@@ -6,7 +6,7 @@ import re
 
 import pandas as pd
 
-from catalog_analytics.operators.runs import value_periods
+from catalog_analytics.operators.runs import periods, value_periods, value_periods_by_key
 from catalog_analytics.plans import clusters, feeds
 from catalog_analytics.plans.listings import typed_listings
 from catalog_analytics.schema import CSV_HEADER, RAW_COLUMNS
@@ -189,3 +189,19 @@ def test_name_clusters_match_union_find(spark, sf_dir):
 
 def test_raw_columns_are_the_thirteen_fields():
     assert len(RAW_COLUMNS) == 13
+
+
+def test_both_period_plans_match_plain_runs(spark, small_dir):
+    raw = read_listings(spark, small_dir).where("app IS NOT NULL AND current_ver IS NOT NULL")
+    want = brute_periods(raw.distinct().select("app", "crawled_at", "current_ver").toPandas())
+    for df in (
+        value_periods_by_key(raw, "app", "crawled_at", "current_ver", distinct=True),
+        periods(raw, "app", "crawled_at", "current_ver", distinct=True, max_window_rows=10),
+    ):
+        got = df.toPandas()
+        rows = {
+            (r.app, r.current_ver, pd.Timestamp(r.valid_from),
+             None if pd.isna(r.valid_to) else pd.Timestamp(r.valid_to), r.rows)
+            for r in got.itertuples()
+        }
+        assert rows == want
