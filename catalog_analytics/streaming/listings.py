@@ -28,11 +28,6 @@ from catalog_analytics.schema import (
     TYPED_DDL,
 )
 
-# Copies and late rows arrive at most 30 days after their crawl time; one more
-# day of margin keeps a row arriving exactly on that bound.
-LATENESS = "31 days"
-
-
 def listing_stream(
     spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -53,22 +48,42 @@ def run(writer: DataStreamWriter, checkpoint: str, once: bool = True) -> None:
         query.awaitTermination()
 
 
-def dedup_records(stream: DataFrame) -> DataFrame:
-    """Each record once: later copies, identical in all 14 columns, are dropped.
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def new_records(batch: DataFrame, output: str) -> DataFrame:
+    """The records of a batch not yet written under ``output``, each once.
 
-    The crawl time is part of the key and carries the watermark, so the state
-    for a record is released once no copy of it can still arrive.
+    Records are compared on all 14 columns, NULL equal to NULL and NaN to NaN.
+    The output is partitioned by crawl day, and only the partitions of the days
+    in the batch are read, so the cost follows the batch, not the history.
     """
-    return stream.withWatermark("crawled_at", LATENESS).dropDuplicates(list(LISTING_COLUMNS))
+    spark = batch.sparkSession
+    rows = batch.select(*LISTING_COLUMNS).dropDuplicates().withColumn("crawl_day", utc_day("crawled_at"))
+    written = _read_or_none(spark, output)
+    if written is None:
+        return rows
+    # The days of one batch are bounded by the calendar, so they are listed on
+    # the driver and prune the written partitions statically.
+    days = [r[0] for r in rows.select("crawl_day").distinct().collect()]
+    seen = written.where(F.col("crawl_day").isin(days))
+    same = [rows[c].eqNullSafe(seen[c]) for c in LISTING_COLUMNS + ("crawl_day",)]
+    return rows.join(seen, same, "left_anti")
 
 
 def daily_counts(stream: DataFrame) -> DataFrame:
-    """Records per UTC day of crawl, updated as rows arrive, late ones included."""
+    """Records per UTC day of crawl, updated as rows arrive, however late.
+
+    The state is one row per calendar day, so it needs no watermark to stay
+    small, and no row is ever dropped for arriving late.
+    """
     return (
-        stream.withWatermark("crawled_at", LATENESS)
-        .groupBy(F.window("crawled_at", "1 day"))
+        stream.groupBy(utc_day("crawled_at").alias("crawl_day"))
         .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(utc_day(F.col("window.start")).alias("crawl_day"), "row_count")
     )
 
 
@@ -78,10 +93,17 @@ def latest_state(stream: DataFrame) -> DataFrame:
 
 
 def write_dedup_records(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame:
-    """Write each distinct record once to Parquet under ``output``; return the table."""
-    writer = dedup_records(stream).writeStream.format("parquet").option("path", output).outputMode("append")
-    run(writer, checkpoint, once)
-    return stream.sparkSession.read.parquet(output)
+    """Write each distinct record once under ``output``; return the table.
+
+    Each micro-batch appends only the records not yet written.  A batch replayed
+    after a failure finds its own rows already there and appends nothing, so
+    the result is exact for any arrival order and across restarts.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new_records(batch, output).write.mode("append").partitionBy("crawl_day").parquet(output)
+
+    run(stream.writeStream.foreachBatch(append), checkpoint, once)
+    return stream.sparkSession.read.parquet(output).select(*LISTING_COLUMNS)
 
 
 def _tagged_appender(output: str):
@@ -116,13 +138,6 @@ def _change_appender(output: str):
     return append
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def read_latest(spark: SparkSession, output: str, upto: int | None = None) -> DataFrame:
     """The latest table kept by ``write_latest``: the newest committed snapshot,
     plus the changes of later batches (up to ``upto`` when given), one row per app.

@@ -117,3 +117,18 @@ def test_uncommitted_snapshot_is_ignored(spark, small_dir, landed):
     assert same(streams.read_latest(spark, output), before)
     streams.compact_latest(spark, output)
     assert same(streams.read_latest(spark, output), before)
+
+
+def test_streams_on_odd_rows_survive_restarts(spark, odd_dir):
+    raw = read_listings(spark, odd_dir)
+    folder = tempfile.mkdtemp(prefix="landed-odd-")
+    landed_odd = (landed_parts(raw, [F.monotonically_increasing_id()], folder), raw.schema)
+    assert same(run_with_restart(spark, landed_odd, streams.write_latest), dedup.latest_rows(spark, odd_dir))
+    totals = run_with_restart(spark, landed_odd, streams.write_category_installs)
+    assert rows_of(totals) == rows_of(reports.installs_by_category_query(spark, odd_dir))
+    distinct = run_with_restart(spark, landed_odd, streams.write_dedup_records)
+    assert rows_of(distinct) == rows_of(raw.distinct())
+
+
+def rows_of(df) -> Counter:
+    return Counter(tuple("NaN" if v != v else v for v in r) for r in df.collect())
