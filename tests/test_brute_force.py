@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pandas as pd
+import pytest
 
 from catalog_analytics.operators.runs import periods, value_periods, value_periods_by_key
 from catalog_analytics.plans import clusters, feeds
@@ -179,8 +181,9 @@ def union_find_clusters(typed: pd.DataFrame) -> dict:
     return {a: (min(g), len(g)) for g in groups.values() for a in g}
 
 
-def test_name_clusters_match_union_find(spark, sf_dir):
-    typed = typed_listings(spark, sf_dir)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_name_clusters_match_union_find(spark, folder):
+    typed = typed_listings(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
     want = union_find_clusters(typed.toPandas())
     got = {r.app: (r.cluster, r.size) for r in clusters.name_clusters(typed).collect()}
     assert got == want
