@@ -194,8 +194,10 @@ def test_raw_columns_are_the_thirteen_fields():
     assert len(RAW_COLUMNS) == 13
 
 
-def test_both_period_plans_match_plain_runs(spark, small_dir):
-    raw = read_listings(spark, small_dir).where("app IS NOT NULL AND current_ver IS NOT NULL")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_both_period_plans_match_plain_runs(spark, folder):
+    raw = read_listings(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
+    raw = raw.where("app IS NOT NULL AND current_ver IS NOT NULL")
     want = brute_periods(raw.distinct().select("app", "crawled_at", "current_ver").toPandas())
     for df in (
         value_periods_by_key(raw, "app", "crawled_at", "current_ver", distinct=True),
