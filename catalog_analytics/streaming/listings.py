@@ -8,7 +8,10 @@ restart with the same checkpoint resumes where the last run stopped.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -198,6 +201,10 @@ def write_latest(stream: DataFrame, output: str, checkpoint: str, once: bool = T
     return read_latest(spark, output)
 
 
+# Functions of this module run in Python workers; ship them by value so the
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _STATE_COLUMNS = [c for c in TYPED_COLUMNS if c != APP_KEY]
 _STATE_DDL = ", ".join(
     part for part in TYPED_DDL.split(", ") if not part.startswith(f"{APP_KEY} ")
@@ -245,8 +252,9 @@ def _install_deltas(key, batches, state):
         if pdf.empty:
             continue
         # The chunk's first row under the latest order; only it can replace the best.
-        ordered = pdf.sort_values(list(LATEST_ORDER), ascending=False, na_position="last", kind="mergesort")
-        candidate = tuple(_plain(v) for v in ordered[_STATE_COLUMNS].iloc[0])
+        if len(pdf) > 1:
+            pdf = pdf.sort_values(list(LATEST_ORDER), ascending=False, na_position="last", kind="mergesort")
+        candidate = tuple(_plain(v) for v in pdf[_STATE_COLUMNS].iloc[0])
         if best is None or _rank(candidate) > _rank(best):
             best = candidate
     if best is not None and best != current:
