@@ -3,6 +3,7 @@ leave the session's settings as they found them."""
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 from catalog_analytics.plans import cleaning, crawls, dedup, feeds, reports
@@ -44,3 +45,40 @@ def test_same_results_without_ansi_mode_or_in_another_zone(spark, small_dir):
         spark.conf.set("spark.sql.ansi.enabled", ansi)
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == want
+
+
+WORKER_SCRIPT = """
+import datetime as dt, os, sys, tempfile
+sys.path.insert(0, sys.argv[1])
+from pyspark.sql import SparkSession
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+from catalog_analytics.operators.numbering import number_within
+from catalog_analytics.schema import APP_KEY, LATEST_ORDER, LISTING_COLUMNS, TYPED_DDL
+from catalog_analytics.streaming import listings
+rows = [("a", "A", 4.0, i, 1, 0, None, "1", "4") for i in range(5)]
+print("numbered", number_within(spark.createDataFrame(rows, TYPED_DDL), APP_KEY, LATEST_ORDER, partitions=2).count())
+ddl = ", ".join(f"{c} {'double' if c == 'rating' else 'timestamp' if c == 'crawled_at' else 'string'}" for c in LISTING_COLUMNS)
+raw = [("a", "A", 4.0, "1", "1M", "10+", "Free", "0", "E", "G", "May 9, 2015", "1", "4", dt.datetime(2018, 1, 1))]
+folder = tempfile.mkdtemp()
+spark.createDataFrame(raw, ddl).write.parquet(os.path.join(folder, "in", "part"))
+stream = listings.listing_stream(spark, os.path.join(folder, "in", "*"), spark.createDataFrame(raw, ddl).schema)
+totals = listings.write_category_installs(stream, os.path.join(folder, "out"), os.path.join(folder, "ckpt"))
+print("totals", [tuple(r) for r in totals.collect()])
+"""
+
+
+def test_worker_functions_need_no_installed_package(tmp_path):
+    # Runs from a folder outside the repository, so workers cannot import the package.
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    repo = str(Path(__file__).resolve().parents[1])
+    script = tmp_path / "run.py"
+    script.write_text(WORKER_SCRIPT)
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run(
+        [sys.executable, str(script), repo], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600
+    )
+    assert "numbered 5" in done.stdout, done.stderr[-2000:]
+    assert "totals [('A', 10)]" in done.stdout, done.stderr[-2000:]
