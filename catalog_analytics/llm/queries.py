@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_analytics.llm import decontamination, mixing
+from catalog_analytics.llm import decontamination, language, mixing, resampling, token_lengths
 from catalog_analytics.llm.tables import written
 from catalog_analytics.sources.tables import read_table
 
@@ -28,3 +28,27 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "items",
     )
+
+
+def held_out(parts: int, remainder: int) -> Column:
+    """Whether a document is kept from training: its id's CRC-32 leaves ``remainder`` when divided by ``parts``."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) == remainder
+
+
+def resembling_good_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that importance resampling draws, with labelled good documents as its target."""
+    good = read_table(spark, folder, "labels").where("quality = 1")
+    return resampling.resample(read_table(spark, folder, "documents"), good)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document, learned from three quarters of them."""
+    docs = read_table(spark, folder, "documents")
+    apart = held_out(4, 2)
+    found = language.identify(docs, language.fit(docs.where(~apart)))
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score", "close")
+
+
+def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens at, above and cut to every encoded length in the corpus."""
+    return token_lengths.length_histogram(token_lengths.length_counts(read_table(spark, folder, "documents")))
