@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_analytics.llm import decontamination, language, mixing, resampling, token_lengths
+from catalog_analytics.llm import (
+    decontamination,
+    language,
+    mixing,
+    resampling,
+    secrets,
+    token_lengths,
+    toxicity,
+    vector_search,
+)
 from catalog_analytics.llm.tables import written
 from catalog_analytics.sources.tables import read_table
 
@@ -52,3 +61,31 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens at, above and cut to every encoded length in the corpus."""
     return token_lengths.length_histogram(token_lengths.length_counts(read_table(spark, folder, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    vectors = vector_search.whole_components(read_table(spark, folder, "embeddings"))
+    return vector_search.top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of four fifths of them."""
+    labels = read_table(spark, folder, "labels").where(~held_out(5, 0))
+    found = toxicity.toxicity(read_table(spark, folder, "documents"), labels)
+    return found.select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted", "ratio")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of those that fixed patterns find."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    by_pattern = F.filter("spans", lambda s: s["kind"] != secrets.LEARNED)
+    return secrets.find_secrets(docs).select(
+        "doc_id", *[count(kind) for kind in secrets.KINDS],
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+        count(secrets.LEARNED),
+    )
