@@ -1,10 +1,12 @@
 """Connected components of a graph held as an edge DataFrame.
 
-Labels start as the node itself and repeatedly take the smallest label among
-a node's neighbours, then jump to the label of that label (pointer jumping),
-which shortens long chains in few rounds.  Each round is a join and a grouped
-minimum; the loop on the driver only counts changed labels.  Lineage is cut
-every round with a reliable checkpoint in the shared checkpoint folder, so a
+Two steps alternate: every node's larger neighbours are linked to the smallest
+node around it, then every node and its smaller neighbours to the smallest of
+those.  Components keep their nodes, and links turn into stars around each
+component's smallest node in a number of rounds that grows with the logarithm
+of the component's size, for chains as for hubs.  A round is two grouped minima and two joins;
+the driver only compares a checksum of the links.  Lineage is cut every round
+with a reliable checkpoint in the shared checkpoint folder, so a
 lost executor recomputes one round, not the whole history.
 """
 
@@ -31,43 +33,46 @@ def star_links(df: DataFrame, group: str, node: str) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` and is
     treated as undirected.  Returns ``node``, ``label``.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        smallest = (
-            labels.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-        )
-        via = labels.select(F.col("node").alias("__via"), F.col("label").alias("__via_label"))
-        jumped = (
-            smallest.join(via, F.col("label") == F.col("__via"), "left")
-            .select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("__via_label"), F.col("label"))).alias("label"),
-            )
-            .checkpoint()
-        )
-        previous = labels.select("node", F.col("label").alias("__old"))
-        changed = (
-            jumped.join(previous, "node")
-            .where(F.col("label") != F.col("__old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if not changed:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    # Links point from the larger to the smaller node throughout.
+    links = (
+        edges.where("src != dst")
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("near"))
+        .distinct()
+        .checkpoint()
+    )
+    state = _fingerprint(links)
+    while True:
+        links = _to_smallest_below(_to_smallest_around(links)).checkpoint()
+        before, state = state, _fingerprint(links)
+        if state == before:
+            break
+    return nodes.join(links, "node", "left").select("node", F.coalesce("near", "node").alias("label"))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "near"))).first())
+
+
+def _to_smallest_around(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest of the node and its neighbours."""
+    both = links.unionByName(links.select(F.col("near").alias("node"), F.col("node").alias("near")))
+    smallest = both.groupBy("node").agg(F.min(F.least("node", "near")).alias("smallest"))
+    return (
+        both.where("near > node").join(smallest, "node")
+        .select(F.col("near").alias("node"), F.col("smallest").alias("near"))
+        .distinct()
+    )
+
+
+def _to_smallest_below(links: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("node").agg(F.min("near").alias("smallest"))
+    moved = links.join(smallest, "node").where("near != smallest").select(F.col("near").alias("node"), F.col("smallest").alias("near"))
+    return moved.unionByName(smallest.withColumnRenamed("smallest", "near")).distinct()
