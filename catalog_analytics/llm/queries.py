@@ -9,6 +9,7 @@ from catalog_analytics.llm import (
     decontamination,
     language,
     mixing,
+    near_dedup,
     resampling,
     secrets,
     token_lengths,
@@ -89,3 +90,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
         count(secrets.LEARNED),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to, and whether it is the one to keep."""
+    found = near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")
+    )
