@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from catalog_analytics.llm import (
     decontamination,
     language,
+    language_model,
     mixing,
     near_dedup,
     resampling,
@@ -98,3 +99,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")
     )
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a latent-state model trained on nine tenths of them."""
+    apart = held_out(10, 0)
+    found = language_model.score_texts(read_table(spark, folder, "documents"), ~apart)
+    return found.select(
+        "doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
