@@ -31,7 +31,7 @@ ENDING = 3
 PASSES = 6
 #: Training reads texts in stretches of so many tokens; scoring reads them whole.
 STRETCH = 64
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 24
 #: Added to every word count, and to that of one unknown word.
 SMOOTHING = 0.1
 
@@ -47,12 +47,13 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, _, block_bounds in pieces(batch.column("text"), BLOCK_BYTES):
             n_texts = len(block_bounds) - 1
-            words, classes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], []
+            words, classes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint16)], []
             for _, data, bounds in pieces(batch.column("text").slice(row, n_texts)):
                 starts, ends, own = runs(kind[data], bounds)
                 lowered = lower_table()[data]
                 words.append(run_hashes(lowered, starts, ends))
-                classes.append(run_hashes(lowered, np.maximum(starts, ends - ENDING), ends) % np.uint64(CLASSES))
+                endings = run_hashes(lowered, np.maximum(starts, ends - ENDING), ends)
+                classes.append((endings % np.uint64(CLASSES)).astype(np.uint16))
                 counts.append(np.diff(own))
             listed, first, tokens = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
             learn = batch.column("learn").slice(row, n_texts)
@@ -124,7 +125,8 @@ def train(blocks: DataFrame, states: int = STATES, passes: int = PASSES, seed: i
         def expect(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
             total = [np.zeros(m.shape) for m in model]
             for batch in batches:
-                for row in batch.to_pylist():
+                for at in range(batch.num_rows):
+                    row = batch.slice(at, 1).to_pylist()[0]
                     classes, bounds = _class_sequence(row)
                     learn = np.asarray(row["learn"], bool)
                     sizes = np.diff(bounds)
