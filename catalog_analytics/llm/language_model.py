@@ -31,7 +31,7 @@ ENDING = 3
 PASSES = 6
 #: Training reads texts in stretches of so many tokens; scoring reads them whole.
 STRETCH = 64
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 #: Added to every word count, and to that of one unknown word.
 SMOOTHING = 0.1
 
@@ -86,7 +86,7 @@ def _class_sequence(row: dict) -> tuple[np.ndarray, np.ndarray]:
     """All texts of a block as one sequence of word classes, each closed by the end class, and their bounds."""
     bounds = np.frombuffer(row["bounds"], np.int64)
     classes = np.frombuffer(row["classes"], np.uint16)[np.frombuffer(row["tokens"], np.int32)]
-    return np.insert(classes.astype(np.int64), bounds[1:], END), bounds + np.arange(len(bounds))
+    return np.insert(classes, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
 def _expected_counts(start: np.ndarray, moves: np.ndarray, emit: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

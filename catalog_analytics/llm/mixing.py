@@ -111,7 +111,7 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document as often as it was drawn, numbered in ``copy`` from 1.
 
     Takes the columns of ``docs`` (``doc_id``, ``text``, ``source`` and any others) and keeps them;
-    working columns carry names that cannot clash with them.
+    working columns carry names that cannot clash with them.  A column that is called ``copy`` gives way.
     """
     names = docs.columns
     rows = docs.select(
@@ -121,5 +121,5 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
         mix_copies(rows, **options)
         .where("copies > 0")
         .select("__row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("__copy"))
-        .select(*[F.col("__row")[c].alias(c) for c in names], F.col("__copy").alias("copy"))
+        .select(*[F.col("__row")[c].alias(c) for c in names if c != "copy"], F.col("__copy").alias("copy"))
     )
