@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 # An optional sign, ASCII digits, and optionally a dot with more digits.  The
 # first group is the whole part, which the conversion keeps (truncation).
-PLAIN_DECIMAL = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+PLAIN_DECIMAL = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
+
+# What a rating may read: a decimal number, perhaps with an exponent, or NaN.
+NUMBER = r"^\s*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*\z"
 
 # Month-name date layouts, tried in this order: 'January 7, 2018', 'Jan 7, 2018'.
 MONTH_NAME_FORMATS = ("MMMM d, yyyy", "MMM d, yyyy")
@@ -31,6 +34,12 @@ def whole_number(c: Column | str, data_type: str = "int") -> Column:
     return whole.try_cast(data_type)
 
 
+def decimal_number(c: Column | str) -> Column:
+    """A double; text that is not a number gives NULL, also with a type suffix such as '4.1d'."""
+    text = _col(c)
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+
+
 def digits_to_long(c: Column | str) -> Column:
     """Delete every non-digit and read the rest as a 64-bit count.
 

@@ -106,51 +106,3 @@ def value_periods(
         F.max_by("__next", F.struct("__chunk", "__run")).alias("valid_to"),
         F.sum("__rows").alias("rows"),
     ).drop("__origin")
-
-
-def value_periods_by_key(df: DataFrame, key: str, time: str, value: str, distinct: bool = False) -> DataFrame:
-    """``value_periods`` with one window per key, for keys that fit one task.
-
-    The rows are shuffled once, by key; the de-duplication, both windows and
-    the grouping all reuse that partitioning.
-    """
-    rows = df.repartition(key)
-    if distinct:
-        rows = rows.dropDuplicates(df.columns)
-    in_key = Window.partitionBy(key).orderBy(time, value)
-    rows = rows.select(key, time, value).withColumn("__prev", F.lag(value).over(in_key))
-    starts = F.when(F.col("__prev").isNull() | (F.col("__prev") != F.col(value)), 1).otherwise(0)
-    rows = rows.withColumn("__period", F.sum(starts).over(in_key.rowsBetween(Window.unboundedPreceding, 0)))
-    periods = rows.groupBy(key, "__period").agg(
-        F.first(value).alias(value),
-        F.min(time).alias("valid_from"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    following = Window.partitionBy(key).orderBy("__period")
-    return periods.select(
-        key, value, "valid_from", F.lead("valid_from").over(following).alias("valid_to"), "rows"
-    )
-
-
-# Largest key a single window task handles comfortably (it sorts with spilling).
-MAX_WINDOW_KEY_ROWS = 5_000_000
-
-
-def periods(
-    df: DataFrame,
-    key: str,
-    time: str,
-    value: str,
-    distinct: bool = False,
-    max_window_rows: int = MAX_WINDOW_KEY_ROWS,
-) -> DataFrame:
-    """Runs of equal values per key, choosing the plan by the size of the largest key.
-
-    One grouped count (combined map-side) finds the largest key.  If it fits one
-    task, one window per key does the work with a single shuffle; otherwise the
-    chunked plan spreads a large key over many tasks.
-    """
-    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_window_rows:
-        return value_periods_by_key(df, key, time, value, distinct)
-    return value_periods(df, key, time, value, distinct=distinct)

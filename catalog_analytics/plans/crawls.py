@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catalog_analytics.functions import digits_to_long, utc_day, utc_month
 from catalog_analytics.plans.listings import latest_listings, with_latest
-from catalog_analytics.operators.runs import periods
+from catalog_analytics.operators.runs import value_periods
 from catalog_analytics.sources.published import publish_table
 from catalog_analytics.sources.tables import read_listings
 
@@ -50,7 +50,7 @@ def version_history(raw: DataFrame) -> DataFrame:
     Identical records count once; rows are ordered by crawl time, ties by version.
     """
     crawls = raw.where(F.col("app").isNotNull() & F.col("current_ver").isNotNull())
-    found = periods(crawls, "app", "crawled_at", "current_ver", distinct=True)
+    found = value_periods(crawls, "app", "crawled_at", "current_ver", distinct=True)
     return found.select(
         "app", "current_ver", "valid_from", "valid_to", F.col("rows").alias("crawls")
     )

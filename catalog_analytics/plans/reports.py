@@ -169,9 +169,9 @@ def unknown_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     latest = latest_listings(spark, sf_dir)
     known = read_categories(spark, sf_dir).select("category")
     return (
-        latest.join(known, "category", "left_anti")
-        .groupBy("category")
+        latest.groupBy("category")
         .agg(F.count(F.lit(1)).alias("apps"))
+        .join(known, "category", "left_anti")
     )
 
 

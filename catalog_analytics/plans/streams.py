@@ -1,19 +1,25 @@
 """The streaming jobs run over a folder of catalog tables.
 
-Each call streams the stored table from the start into fresh output and
-checkpoint folders under the shared folder, processes everything that is
-there, and returns the job's output table.
+Each job keeps its output and checkpoint in one place for each source folder,
+under the shared folder.  A call processes what has landed since the last one and returns the
+job's output table.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from catalog_analytics.session import fresh_dir
+from catalog_analytics.session import job_dir
 from catalog_analytics.sources.tables import read_feed_lines, read_listings, table_path
 from catalog_analytics.streaming import feeds, listings
 
 
+#: Bounds a micro-batch, the first one over a long history too.
+FILES_PER_BATCH = 200
+
+
 def _source(sf_dir: str, name: str) -> str:
     # A glob that matches exactly the table's file: stream sources take folders or globs.
     path = table_path(sf_dir, name)
@@ -22,36 +28,37 @@ def _source(sf_dir: str, name: str) -> str:
 
 def _listing_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     schema = read_listings(spark, sf_dir).schema
-    return listings.listing_stream(spark, _source(sf_dir, "listings"), schema)
+    return listings.listing_stream(spark, _source(sf_dir, "listings"), schema, FILES_PER_BATCH)
 
 
-def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = fresh_dir(spark, "streams", name)
+def _folders(spark: SparkSession, sf_dir: str, name: str) -> tuple[str, str]:
+    # The same for every run of a job over one source, so that a run goes on where the last one ended.
+    base = job_dir(spark, "streams", name, hashlib.sha256(sf_dir.rstrip("/").encode()).hexdigest()[:16])
     return f"{base}/output", f"{base}/checkpoint"
 
 
 def latest_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    output, checkpoint = _folders(spark, "latest")
+    output, checkpoint = _folders(spark, sf_dir, "latest")
     return listings.write_latest(_listing_stream(spark, sf_dir), output, checkpoint)
 
 
 def stream_category_installs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    output, checkpoint = _folders(spark, "category_installs")
+    output, checkpoint = _folders(spark, sf_dir, "category_installs")
     return listings.write_category_installs(_listing_stream(spark, sf_dir), output, checkpoint)
 
 
 def stream_daily_crawls(spark: SparkSession, sf_dir: str) -> DataFrame:
-    output, checkpoint = _folders(spark, "daily_crawls")
+    output, checkpoint = _folders(spark, sf_dir, "daily_crawls")
     return listings.write_daily_counts(_listing_stream(spark, sf_dir), output, checkpoint)
 
 
 def stream_dedup_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    output, checkpoint = _folders(spark, "dedup_listings")
+    output, checkpoint = _folders(spark, sf_dir, "dedup_listings")
     return listings.write_dedup_records(_listing_stream(spark, sf_dir), output, checkpoint)
 
 
 def feed_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    output, checkpoint = _folders(spark, "feed_ingest")
+    output, checkpoint = _folders(spark, sf_dir, "feed_ingest")
     schema = read_feed_lines(spark, sf_dir).schema
     stream = feeds.line_stream(spark, _source(sf_dir, "feed_lines"), schema)
     return feeds.ingest_lines(stream, output, checkpoint)

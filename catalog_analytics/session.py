@@ -15,12 +15,15 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
-    When the session names none, the folder falls back to one under the
-    warehouse folder, which a cluster keeps on shared storage as well, and
-    Spark's checkpoint folder is set to it so ``checkpoint()`` works.
+    When a local session names none, the folder falls back to one under its
+    warehouse folder, and Spark's checkpoint folder is set to it so
+    ``checkpoint()`` works.  On a cluster that could be one machine's own disk,
+    so there the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         path = f"{warehouse}/_catalog_analytics_checkpoints"
         spark.sparkContext.setCheckpointDir(path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalog_analytics.functions.conversions import decimal_number
 from catalog_analytics.schema import CSV_HEADER, RAW_COLUMNS
 
 # One CSV field: quoted (doubled quotes inside) or unquoted without quotes or commas.
@@ -81,7 +82,7 @@ def flagged_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lines that are not well-formed 13-field records, with the reason."""
-    return flagged_lines(distinct_lines(lines))
+    return distinct_lines(flagged_lines(lines))
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def parsed_records(lines: DataFrame) -> DataFrame:
     data = kinds.where(F.col("__kind").isin(RECORD, TOO_FEW, TOO_MANY))
     parsed = data.select("file", "line_no", parse_fields(clean_text(F.col("line"))).alias("__f"))
     fields = [
-        F.col(f"__f.{c}").try_cast("double").alias(c) if c == "rating" else F.col(f"__f.{c}").alias(c)
+        decimal_number(F.col(f"__f.{c}")).alias(c) if c == "rating" else F.col(f"__f.{c}").alias(c)
         for c in RAW_COLUMNS
     ]
     return parsed.select("file", "line_no", *fields)
@@ -107,10 +108,11 @@ def parsed_records(lines: DataFrame) -> DataFrame:
 
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per delivered file: deliveries, lines, headers, blanks, flagged lines, records."""
-    per_line = lines.groupBy("file", "line_no").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("line").alias("line")
+    # Lines are classified before the shuffle, so their text stays where it was read.
+    per_line = lines.select("file", "line_no", line_kind(F.col("line")).alias("kind")).groupBy("file", "line_no").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("kind").alias("kind")
     )
-    kind = line_kind(F.col("line"))
+    kind = F.col("kind")
     return per_line.groupBy("file").agg(
         F.sum(F.when(F.col("line_no") == 1, F.col("copies")).otherwise(0)).alias("deliveries"),
         F.count(F.lit(1)).alias("lines"),

@@ -9,6 +9,7 @@ exactly-once file sink with its own checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from catalog_analytics.sources import csv_text
@@ -25,13 +26,17 @@ def line_stream(
     return reader.parquet(source).select("file", "line_no", "line")
 
 
-def ingest_lines(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame:
+def ingest_lines(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame | list[StreamingQuery]:
     """Write each data line's record once under ``output/records`` and the
-    malformed lines under ``output/quarantine``; return the records table."""
+    malformed lines under ``output/quarantine``; return the records table,
+    or the two running queries unless ``once``."""
+    queries = []
     distinct = stream.dropDuplicates(["file", "line_no"])
     records = csv_text.parsed_records(distinct)
     flagged = csv_text.flagged_lines(distinct)
     for name, df in (("records", records), ("quarantine", flagged)):
         writer = df.writeStream.format("parquet").option("path", f"{output}/{name}").outputMode("append")
-        run(writer, f"{checkpoint}/{name}", once)
+        queries.append(run(writer, f"{checkpoint}/{name}", once))
+    if not once:
+        return queries
     return stream.sparkSession.read.parquet(f"{output}/records")

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
@@ -41,20 +41,23 @@ def listing_stream(
     return reader.parquet(source).select(*LISTING_COLUMNS)
 
 
-def run(writer: DataStreamWriter, checkpoint: str, once: bool = True) -> None:
-    """Start the query with its checkpoint; with ``once``, process what is there and stop."""
+def run(writer: DataStreamWriter, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Start the query with its checkpoint and return it; with ``once``, process what is there and stop."""
     writer = writer.option("checkpointLocation", checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
     if once:
         query.awaitTermination()
+    return query
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # missing or still empty
+            raise
         return None
 
 
@@ -95,7 +98,7 @@ def latest_state(stream: DataFrame) -> DataFrame:
     return keep_latest(clean_listings(stream))
 
 
-def write_dedup_records(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame:
+def write_dedup_records(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame | StreamingQuery:
     """Write each distinct record once under ``output``; return the table.
 
     Each micro-batch appends only the records not yet written.  A batch replayed
@@ -105,7 +108,9 @@ def write_dedup_records(stream: DataFrame, output: str, checkpoint: str, once: b
     def append(batch: DataFrame, batch_id: int) -> None:
         new_records(batch, output).write.mode("append").partitionBy("crawl_day").parquet(output)
 
-    run(stream.writeStream.foreachBatch(append), checkpoint, once)
+    query = run(stream.writeStream.foreachBatch(append), checkpoint, once)
+    if not once:
+        return query
     return stream.sparkSession.read.parquet(output).select(*LISTING_COLUMNS)
 
 
@@ -116,7 +121,7 @@ def _tagged_appender(output: str):
     return append
 
 
-def write_daily_counts(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame:
+def write_daily_counts(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame | StreamingQuery:
     """Keep per-day record counts current under ``output``; return the final counts.
 
     Each micro-batch appends the days it changed, tagged with its batch id; the
@@ -124,7 +129,9 @@ def write_daily_counts(stream: DataFrame, output: str, checkpoint: str, once: bo
     appends identical rows, so the result does not change.
     """
     writer = daily_counts(stream).writeStream.outputMode("update").foreachBatch(_tagged_appender(output))
-    run(writer, checkpoint, once)
+    query = run(writer, checkpoint, once)
+    if not once:
+        return query
     spark = stream.sparkSession
     return (
         spark.read.parquet(output)
@@ -185,7 +192,7 @@ def compact_latest(spark: SparkSession, output: str) -> None:
     spark.range(1).select(F.lit(last).alias("upto")).write.mode("append").parquet(f"{output}/commits")
 
 
-def write_latest(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame:
+def write_latest(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame | StreamingQuery:
     """Keep the latest row per app current; return the latest table.
 
     The streaming aggregation keeps one row per app in state and emits the apps
@@ -194,10 +201,11 @@ def write_latest(stream: DataFrame, output: str, checkpoint: str, once: bool = T
     rows that are already there and change nothing.
     """
     writer = latest_state(stream).writeStream.outputMode("update").foreachBatch(_change_appender(output))
-    run(writer, checkpoint, once)
+    query = run(writer, checkpoint, once)
+    if not once:
+        return query
     spark = stream.sparkSession
-    if once:
-        compact_latest(spark, output)
+    compact_latest(spark, output)
     return read_latest(spark, output)
 
 
@@ -270,7 +278,7 @@ def category_install_deltas(stream: DataFrame) -> DataFrame:
     )
 
 
-def write_category_installs(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame:
+def write_category_installs(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame | StreamingQuery:
     """Keep total installs per category current over one row per app; return them.
 
     Per app, the state holds the current latest row; a replacing row moves its
@@ -286,7 +294,9 @@ def write_category_installs(stream: DataFrame, output: str, checkpoint: str, onc
         F.sum("rows_delta").alias("rows"),
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(_tagged_appender(output))
-    run(writer, checkpoint, once)
+    query = run(writer, checkpoint, once)
+    if not once:
+        return query
     written = stream.sparkSession.read.parquet(output)
     current = written.groupBy("category").agg(
         F.max_by(F.struct("total", "valued", "rows"), "batch_id").alias("now")

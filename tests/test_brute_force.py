@@ -8,7 +8,7 @@ import re
 import pandas as pd
 import pytest
 
-from catalog_analytics.operators.runs import periods, value_periods, value_periods_by_key
+from catalog_analytics.operators.runs import value_periods
 from catalog_analytics.plans import clusters, feeds
 from catalog_analytics.plans.listings import typed_listings
 from catalog_analytics.schema import CSV_HEADER, RAW_COLUMNS
@@ -195,13 +195,12 @@ def test_raw_columns_are_the_thirteen_fields():
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_both_period_plans_match_plain_runs(spark, folder):
+def test_periods_of_distinct_rows_match_plain_runs(spark, folder):
     raw = read_listings(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
     raw = raw.where("app IS NOT NULL AND current_ver IS NOT NULL")
     want = brute_periods(raw.distinct().select("app", "crawled_at", "current_ver").toPandas())
     for df in (
-        value_periods_by_key(raw, "app", "crawled_at", "current_ver", distinct=True),
-        periods(raw, "app", "crawled_at", "current_ver", distinct=True, max_window_rows=10),
+        value_periods(raw, "app", "crawled_at", "current_ver", distinct=True),
     ):
         got = df.toPandas()
         rows = {
@@ -210,3 +209,17 @@ def test_both_period_plans_match_plain_runs(spark, folder):
             for r in got.itertuples()
         }
         assert rows == want
+
+
+def test_components_of_a_long_chain_and_a_hub(spark):
+    import random
+
+    from catalog_analytics.operators.components import connected_components
+
+    names = list(range(1000))
+    random.Random(3).shuffle(names)
+    links = list(zip(names, names[1:])) + [(5000, n) for n in range(5001, 7000)]
+    edges = spark.createDataFrame(links, "src bigint, dst bigint")
+    nodes = spark.createDataFrame([(n,) for n in [*names, *range(5000, 7000), 9000]], "node bigint")
+    got = dict(connected_components(nodes, edges).collect())
+    assert got == {n: 0 for n in names} | {n: 5000 for n in range(5000, 7000)} | {9000: 9000}

@@ -94,3 +94,12 @@ def test_table_level_conversions(spark):
     row = df.first()
     assert (row.Reviews, row.installs, row.price, row.d) == (12, 10000, 4, dt.date(2016, 2, 9))
     assert dict(df.dtypes) == {"Reviews": "int", "installs": "bigint", "price": "int", "d": "date", "r": "float"}
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    from catalog_analytics.functions.conversions import decimal_number, whole_number
+
+    rows = spark.createDataFrame([("159\n",), ("4.1d",), ("4.1",), ("NaN",), (None,)], "t string")
+    whole, decimal = zip(*rows.select(whole_number("t"), decimal_number("t")).collect())
+    assert whole == (None, None, 4, None, None)
+    assert decimal[0] == 159.0 and decimal[1] is None and decimal[2] == 4.1 and decimal[3] != decimal[3] and decimal[4] is None

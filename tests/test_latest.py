@@ -133,27 +133,32 @@ def test_empty_input_keeps_schema(spark):
     assert reports.installs_by_category(keep_latest(empty)).count() == 0
 
 
-def test_range_numbering_equals_window_numbering(spark, sf_dir):
+def test_numbering_equals_one_window_whatever_the_partitioning(spark, sf_dir):
     from collections import Counter
 
+    from pyspark.sql import functions as F
+
     from catalog_analytics.operators.dedup import rank_within
-    from catalog_analytics.operators.numbering import number_within
+    from catalog_analytics.operators.numbering import number_rows
 
-    typed = typed_listings(spark, sf_dir)
-    window = Counter(tuple(r) for r in rank_within(typed, [APP_KEY], LATEST_ORDER).collect())
-    for partitions in (3, 16):
-        ranged = number_within(typed, APP_KEY, LATEST_ORDER, partitions=partitions)
-        assert Counter(tuple(r) for r in ranged.collect()) == window
+    typed = typed_listings(spark, sf_dir).withColumn("extra", F.rand(1) * 0)
+    want = Counter(tuple(r) for r in rank_within(typed, [APP_KEY], LATEST_ORDER).collect())
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        for partitions in (3, 40):
+            got = number_rows(typed.repartition(partitions), APP_KEY, LATEST_ORDER)
+            assert Counter(tuple(r) for r in got.collect()) == want
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
-def test_range_numbering_splits_a_hot_key(spark):
-    rows = [row(app="hot", reviews=i) for i in range(500)] + [row(app="cold", reviews=i) for i in range(5)]
-    from catalog_analytics.operators.numbering import number_within
+def test_numbering_a_hot_key_keeps_large_counts_exact(spark):
+    from catalog_analytics.operators.numbering import number_rows
 
-    ranked = number_within(typed_frame(spark, rows), APP_KEY, LATEST_ORDER, partitions=8)
-    hot = ranked.where("app = 'hot'").select("reviews", "ranking").collect()
+    rows = [row(app="hot", reviews=i, installs=2**53 + 1) for i in range(500)] + [row(app="cold", installs=None)]
+    hot = number_rows(typed_frame(spark, rows), APP_KEY, LATEST_ORDER).where("app = 'hot'").collect()
     assert sorted(r.ranking for r in hot) == list(range(1, 501))
-    assert all(r.ranking == 500 - r.reviews for r in hot)
+    assert all(r.ranking == 500 - r.reviews and r.installs == 2**53 + 1 for r in hot)
 
 
 def test_compare_snapshots_classifies_each_key(spark):
@@ -163,14 +168,3 @@ def test_compare_snapshots_classifies_each_key(spark):
     new = spark.createDataFrame([("a", 1, None), ("b", 5, "x"), ("d", 4, "z")], "k string, v int, w string")
     got = {r.k: r.change for r in compare_snapshots(old, new, "k").collect()}
     assert got == {"a": "unchanged", "b": "changed", "c": "removed", "d": "added"}
-
-
-def test_number_rows_takes_either_plan_with_the_same_result(spark, sf_dir):
-    from collections import Counter
-
-    from catalog_analytics.operators.numbering import number_rows
-
-    typed = typed_listings(spark, sf_dir)
-    small = Counter(tuple(r) for r in number_rows(typed, APP_KEY, LATEST_ORDER).collect())
-    large = Counter(tuple(r) for r in number_rows(typed, APP_KEY, LATEST_ORDER, max_window_rows=10).collect())
-    assert small == large

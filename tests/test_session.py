@@ -52,11 +52,11 @@ import datetime as dt, os, sys, tempfile
 sys.path.insert(0, sys.argv[1])
 from pyspark.sql import SparkSession
 spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
-from catalog_analytics.operators.numbering import number_within
+from catalog_analytics.operators.numbering import number_rows
 from catalog_analytics.schema import APP_KEY, LATEST_ORDER, LISTING_COLUMNS, TYPED_DDL
 from catalog_analytics.streaming import listings
 rows = [("a", "A", 4.0, i, 1, 0, None, "1", "4") for i in range(5)]
-print("numbered", number_within(spark.createDataFrame(rows, TYPED_DDL), APP_KEY, LATEST_ORDER, partitions=2).count())
+print("numbered", number_rows(spark.createDataFrame(rows, TYPED_DDL), APP_KEY, LATEST_ORDER).count())
 ddl = ", ".join(f"{c} {'double' if c == 'rating' else 'timestamp' if c == 'crawled_at' else 'string'}" for c in LISTING_COLUMNS)
 raw = [("a", "A", 4.0, "1", "1M", "10+", "Free", "0", "E", "G", "May 9, 2015", "1", "4", dt.datetime(2018, 1, 1))]
 folder = tempfile.mkdtemp()
