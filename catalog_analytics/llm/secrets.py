@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalog_analytics.llm.tables import written
 from catalog_analytics.llm.text import byte_set, lower_table, pieces, run_hashes, runs
 
 #: Kind of secret, its pattern, the group whose length counts, and that group's least length.
@@ -189,7 +190,10 @@ def learn(docs: DataFrame, seed: int = 23) -> Model:
     texts = docs.select("doc_id", "text").where("text is not null")
     order = F.xxhash64(F.lit(seed), "doc_id")
     likely = texts.where(F.col("text").rlike("[0-9a-f]{16}|AKIA[A-Z0-9]{14}"))
-    chosen = [r.text for rows in (likely, texts) for r in rows.orderBy(order, "doc_id", "text").limit(SAMPLE).collect()]
+    first = lambda rows: rows.select("doc_id").orderBy(order, "doc_id").limit(SAMPLE)
+    # Ids are chosen first, so that only the sample's own texts reach the driver.
+    sample = written(first(likely).union(first(texts)).distinct(), "secret-sample")
+    chosen = [r.text for r in texts.join(sample, "doc_id").orderBy("doc_id", "text").limit(2 * SAMPLE).collect()]
     draw = np.random.default_rng(seed)
     windows, tags = [], []
     for text in dict.fromkeys(chosen):
@@ -241,13 +245,14 @@ def all_spans(texts: pa.Array, model: Model) -> list[list[tuple[int, int, int]]]
     return [sorted(spans) for spans in found]
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def find_secrets(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``docs`` with ``spans``: structs of ``kind``, ``start`` and ``end`` for every secret in ``text``, by start.
 
     Offsets are characters, ends exclusive.  Pattern finds of different kinds may overlap; learned spans overlap none of
     them.  Null and empty texts have no spans, and without any pattern find in the corpus nothing is learned.
+    ``known`` holds other texts to learn from; a small corpus needs them, as it would be learned by heart.
     """
-    model, kinds = learn(docs), [*KINDS, LEARNED]
+    model, kinds = learn(docs if known is None else known), [*KINDS, LEARNED]
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     @F.arrow_udf("array<struct<kind:string,start:bigint,end:bigint>>")
