@@ -86,23 +86,33 @@ def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     )
 
 
-def merge_first(
+def superseding(
     current: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Upsert: per key, keep the stored row unless a batch row comes first.
+    """The batch's first row of each key, where ``current`` lacks the key or holds a later row.
 
-    ``current`` must hold one row per key.  The batch is reduced to one row per
-    key first, then full-outer-joined on the keys; the winner is the greater of
-    the two order structs.  Merging the same batch twice changes nothing.
+    ``current`` must hold one row per key.  The batch is reduced to one row per key before the join.
     """
-    keys = list(keys)
     payload = [c for c in current.columns if c not in keys]
-    incoming = keep_first(batch.select(*current.columns), keys, order)
+    incoming = keep_first(batch.select(*current.columns), keys, order).withColumn("__new", order_struct(order, payload))
     stored = current.select(*keys, order_struct(order, payload).alias("__old"))
-    fresh = incoming.select(*keys, order_struct(order, payload).alias("__new"))
-    merged = stored.join(fresh, keys, "full_outer")
-    winner = F.greatest(F.col("__old"), F.col("__new"))
-    return merged.select(*keys, *[winner.getField(c).alias(c) for c in payload]).select(*current.columns)
+    joined = incoming.join(stored, list(keys), "left")
+    return joined.where(F.col("__old").isNull() | (F.col("__new") > F.col("__old"))).select(*current.columns)
+
+
+def replace_rows(current: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``current`` with ``rows`` in place of its rows of the same keys."""
+    return current.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
+
+
+def merge_first(
+    current: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Upsert: per key, keep the stored row unless a batch row comes first.
+
+    Merging the same batch twice changes nothing.
+    """
+    return replace_rows(current, superseding(current, batch, keys, order), keys)
 
 
 def compare_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

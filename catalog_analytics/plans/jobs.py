@@ -2,8 +2,8 @@
 
 Written tables go under the shared folder the cluster names in
 ``spark.checkpoint.dir`` (see ``sources.published``).  The latest table is
-bucketed by app, so an incremental merge joins a new batch against it without
-shuffling the stored table.
+bucketed by app, so an incremental merge finds the rows that a new batch replaces
+without shuffling the stored table.
 """
 
 from __future__ import annotations
@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_analytics.operators.aggregates import stage_counts
-from catalog_analytics.operators.dedup import duplicate_groups, merge_first
+from catalog_analytics.operators.dedup import duplicate_groups, order_struct, replace_rows, superseding
 from catalog_analytics.operators.selection import top_k
 from catalog_analytics.plans import reports
 from catalog_analytics.plans.cleaning import shifted_records
 from catalog_analytics.plans.listings import clean_listings, keep_latest, with_latest
-from catalog_analytics.schema import APP_KEY, DUPLICATE_KEYS, LATEST_ORDER
+from catalog_analytics.schema import APP_KEY, DUPLICATE_KEYS, LATEST_ORDER, TYPED_COLUMNS
 from catalog_analytics.session import ensure_checkpoint_dir
+from catalog_analytics.sources import csv_text
 from catalog_analytics.sources.published import publish_table
-from catalog_analytics.sources.tables import read_listings
+from catalog_analytics.sources.tables import read_feed_lines, read_listings
 from catalog_analytics.sources.views import query
 
 # Buckets of the latest table; a power of two that keeps files near 128 MB at
@@ -42,9 +43,9 @@ def write_typed(raw: DataFrame, table: str = "typed_listings") -> tuple[DataFram
     return typed, counts
 
 
-def write_latest(typed: DataFrame, table: str = "latest_listings") -> DataFrame:
+def write_latest(typed: DataFrame, table: str = "latest_listings", buckets: int = LATEST_BUCKETS) -> DataFrame:
     """Keep one row per app and publish it bucketed by app; check no duplicate remains."""
-    latest = publish_table(keep_latest(typed), table, LATEST_BUCKETS, [APP_KEY])
+    latest = publish_table(keep_latest(typed), table, buckets, [APP_KEY])
     leftover = duplicate_groups(latest, DUPLICATE_KEYS).limit(1).count()
     if leftover:
         raise AssertionError(f"{table} still holds duplicate groups")
@@ -63,28 +64,59 @@ def latest_listings_job(spark: SparkSession, sf_dir: str, table: str = "latest_l
     return write_latest(clean_listings(read_listings(spark, sf_dir)), table)
 
 
-def merge_batch(current: DataFrame, batch_raw: DataFrame) -> DataFrame:
-    """The latest table after merging a batch of raw records into it.
+def merge_into_latest(
+    spark: SparkSession, table: str, batch_raw: DataFrame, buckets: int = LATEST_BUCKETS
+) -> DataFrame:
+    """Merge a batch of raw records into the stored latest table ``table``; return the table.
 
     New apps are inserted and a stored row is replaced only when a batch row
-    comes first in the latest order; merging the same batch twice is a no-op.
+    comes first in the latest order.  A batch that changes nothing, such as one
+    merged before, writes nothing.
     """
-    return merge_first(current, clean_listings(batch_raw), [APP_KEY], LATEST_ORDER)
+    ensure_checkpoint_dir(spark)
+    stored = spark.table(table)
+    changes = superseding(stored, clean_listings(batch_raw), [APP_KEY], LATEST_ORDER).checkpoint()
+    if changes.isEmpty():
+        return stored
+    return publish_table(replace_rows(stored, changes, [APP_KEY]), table, buckets, [APP_KEY])
 
 
 def latest_merge_upsert(
     spark: SparkSession, sf_dir: str, table: str = "latest_merged", cutoff: dt.datetime = MERGE_CUTOFF
 ) -> DataFrame:
-    """Build the latest table from rows crawled before ``cutoff``, then merge the rest.
+    """Build the latest table from rows crawled before ``cutoff``, then merge the rest into it.
 
-    The merged table is published under ``table``; it equals the latest rows
-    over all records.
+    The table then equals the latest rows over all records.
     """
     raw = read_listings(spark, sf_dir)
-    before = raw.where(F.col("crawled_at") < F.lit(cutoff))
-    after = raw.where(F.col("crawled_at") >= F.lit(cutoff))
-    current = publish_table(keep_latest(clean_listings(before)), f"{table}_base", LATEST_BUCKETS, [APP_KEY])
-    return publish_table(merge_batch(current, after), table, LATEST_BUCKETS, [APP_KEY])
+    write_latest(clean_listings(raw.where(F.col("crawled_at") < F.lit(cutoff))), table)
+    return merge_into_latest(spark, table, raw.where(F.col("crawled_at") >= F.lit(cutoff)))
+
+
+def merge_sources(listings: DataFrame, feed: DataFrame) -> DataFrame:
+    """One latest row per app over the typed rows of both sources, and where that row occurs.
+
+    ``source`` is ``listings``, ``feed`` or ``both``.  Each source's first row per
+    app is found in the same grouping, so repeated rows and deliveries change nothing.
+    """
+    order = order_struct(LATEST_ORDER)
+    both = listings.select("*", F.lit(False).alias("__fed")).unionByName(feed.select("*", F.lit(True).alias("__fed")))
+    best = both.groupBy(APP_KEY).agg(
+        F.max(F.when(~F.col("__fed"), order)).alias("__listed"), F.max(F.when(F.col("__fed"), order)).alias("__fed")
+    )
+    first = best.withColumn("__first", F.greatest("__listed", "__fed"))
+    listed, fed = F.col("__first").eqNullSafe(F.col("__listed")), F.col("__first").eqNullSafe(F.col("__fed"))
+    source = F.when(listed & fed, "both").when(listed, "listings").otherwise("feed")
+    return first.select(APP_KEY, "__first.*", source.alias("source")).select(*TYPED_COLUMNS, "source")
+
+
+def feed_merge_job(spark: SparkSession, sf_dir: str, table: str = "latest_of_all_sources") -> DataFrame:
+    """Merge delivered CSV files and listings into one latest table; set malformed lines aside."""
+    lines = read_feed_lines(spark, sf_dir)
+    publish_table(csv_text.quarantine(lines), f"{table}_quarantine")
+    feed = clean_listings(csv_text.parsed_records(lines))
+    merged = merge_sources(clean_listings(read_listings(spark, sf_dir)), feed)
+    return publish_table(merged, table, LATEST_BUCKETS, [APP_KEY])
 
 
 def flagship_installs_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -159,7 +191,7 @@ def full_report_run(spark: SparkSession, sf_dir: str, prefix: str = "report") ->
     return result
 
 
-# Reference SQL (DuckDB) over a ``listings`` view.
+# Reference SQL (DuckDB) over ``listings`` and ``feed_lines`` views.
 SQL_OVER_VIEW_SQL = with_latest(
     "SELECT category, CAST(count(*) AS BIGINT) AS n FROM latest GROUP BY category"
 )

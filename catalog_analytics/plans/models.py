@@ -12,19 +12,24 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_analytics.functions.hashing import unit_hash
-from catalog_analytics.plans.listings import latest_listings
+from catalog_analytics.plans.listings import clean_listings, keep_latest
 from catalog_analytics.plans.reports import AS_OF
+from catalog_analytics.session import ensure_checkpoint_dir
+from catalog_analytics.sources.tables import read_listings, read_table
 
 HOLDOUT = 0.2
 SEED = 7
 
+#: Far more rounds than k-means needs to settle; beyond them something is wrong with the data.
+SETTLING_ROUNDS = 2_000
+
 
 def held_out(app: str = "app") -> F.Column:
     """True for the rows kept out of training: a fixed share by hash of the name."""
@@ -54,8 +59,11 @@ def _encoded(column: str) -> list:
 
 def rating_predictions(latest: DataFrame) -> DataFrame:
     """Regularised linear regression predicting the rating from category,
-    installs, reviews, price and Android version, for every rated app.  With little signal in the features the chosen penalty
-    shrinks the model toward the training mean, so it never does worse."""
+    installs, reviews, price and Android version, for every app rated 1 to 5.
+
+    Where the features say little about the rating, the penalty shrinks the
+    model toward the training mean, and it does about as well as that mean.
+    """
     rows = _features(latest).where(F.col("rating").between(1.0, 5.0)).fillna(
         {"category": "", "android_version": ""}
     )
@@ -113,30 +121,48 @@ def install_bucket_predictions(latest: DataFrame) -> DataFrame:
 def segments(latest: DataFrame, k: int = 6) -> DataFrame:
     """K-means segments of apps by rating, log installs, log reviews and update age.
 
-    Features are standardised first so no unit dominates; k-means repeats
-    assignment until the centres move less than its tolerance.
+    Every app gets a segment: a missing value, or a rating outside 1 to 5,
+    counts as the mean of the others.  Features are standardised first so no
+    unit dominates; k-means repeats assignment until no centre moves more than
+    its tolerance, and raises if ``SETTLING_ROUNDS`` are not enough.
     """
-    rows = _features(latest).where(
-        F.col("rating").between(1.0, 5.0) & F.col("installs").isNotNull() & F.col("age_days").isNotNull()
-    )
+    features = ["rating", "log_installs", "log_reviews", "age_days"]
+    rows = _features(latest).withColumns({
+        "rating": F.when(F.col("rating").between(1.0, 5.0), F.col("rating")),
+        "log_installs": F.when(F.col("installs").isNotNull(), F.col("log_installs")),
+    })
+    filled = [f"{c}_filled" for c in features]
+    kmeans = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=SEED, maxIter=SETTLING_ROUNDS, tol=1e-4)
     stages = [
-        VectorAssembler(inputCols=["rating", "log_installs", "log_reviews", "age_days"], outputCol="raw"),
+        Imputer(inputCols=features, outputCols=filled),
+        VectorAssembler(inputCols=filled, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(featuresCol="features", predictionCol="segment", k=k, seed=SEED, maxIter=50, tol=1e-4),
+        kmeans,
     ]
     model = Pipeline(stages=stages).fit(rows)
-    return model.transform(rows).select(
-        "app", F.col("segment").cast("int").alias("segment"), "rating", "log_installs", "log_reviews", "age_days"
-    )
+    if model.stages[-1].summary.numIter >= SETTLING_ROUNDS:
+        raise RuntimeError(f"segment centres still move after {SETTLING_ROUNDS} rounds")
+    return model.transform(rows).select("app", F.col("segment").cast("int").alias("segment"), *features)
+
+
+def _prepared(raw: DataFrame) -> DataFrame:
+    """The latest rows, written once, as training reads them many times."""
+    ensure_checkpoint_dir(raw.sparkSession)
+    return keep_latest(clean_listings(raw)).checkpoint()
 
 
 def rating_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return rating_predictions(latest_listings(spark, sf_dir))
+    return rating_predictions(_prepared(read_listings(spark, sf_dir)))
+
+
+def partner_rating_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted ratings for the partner store's apps, whose ratings depend on the features."""
+    return rating_predictions(_prepared(read_table(spark, sf_dir, "partner_listings")))
 
 
 def install_bucket_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return install_bucket_predictions(latest_listings(spark, sf_dir))
+    return install_bucket_predictions(_prepared(read_listings(spark, sf_dir)))
 
 
 def app_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return segments(latest_listings(spark, sf_dir))
+    return segments(_prepared(read_listings(spark, sf_dir)))

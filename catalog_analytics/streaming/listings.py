@@ -8,15 +8,10 @@ restart with the same checkpoint resumes where the last run stopped.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from catalog_analytics.functions import utc_day
@@ -28,9 +23,9 @@ from catalog_analytics.schema import (
     LISTING_COLUMNS,
     SHIFTED_CATEGORY,
     TYPED_COLUMNS,
-    TYPED_DDL,
 )
 
+
 def listing_stream(
     spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -61,24 +56,31 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def record_id() -> Column:
+    """SHA-256 digest of a record's 14 columns; NULL equals NULL and NaN equals NaN."""
+    exact = {"rating": F.col("rating") + F.lit(0.0), "crawled_at": F.unix_micros("crawled_at")}
+    record = F.to_json(F.struct(*[exact.get(c, F.col(c)).alias(c) for c in LISTING_COLUMNS]), {"ignoreNullFields": "false"})
+    return F.unhex(F.sha2(record, 256))
+
+
 def new_records(batch: DataFrame, output: str) -> DataFrame:
     """The records of a batch not yet written under ``output``, each once.
 
-    Records are compared on all 14 columns, NULL equal to NULL and NaN to NaN.
-    The output is partitioned by crawl day, and only the partitions of the days
-    in the batch are read, so the cost follows the batch, not the history.
+    Records are compared by the digest stored with them.  The output is
+    partitioned by crawl day: of the history, only the digests of the days in
+    the batch are read.
     """
     spark = batch.sparkSession
-    rows = batch.select(*LISTING_COLUMNS).dropDuplicates().withColumn("crawl_day", utc_day("crawled_at"))
+    rows = batch.select(*LISTING_COLUMNS, record_id().alias("record_id"), utc_day("crawled_at").alias("crawl_day"))
+    rows = rows.dropDuplicates(["record_id", "crawl_day"])
     written = _read_or_none(spark, output)
     if written is None:
         return rows
     # The days of one batch are bounded by the calendar, so they are listed on
     # the driver and prune the written partitions statically.
-    days = [r[0] for r in rows.select("crawl_day").distinct().collect()]
-    seen = written.where(F.col("crawl_day").isin(days))
-    same = [rows[c].eqNullSafe(seen[c]) for c in LISTING_COLUMNS + ("crawl_day",)]
-    return rows.join(seen, same, "left_anti")
+    days = [r[0] for r in batch.select(utc_day("crawled_at")).distinct().collect()]
+    seen = written.where(F.col("crawl_day").isin(days)).select("record_id", "crawl_day")
+    return rows.join(seen, ["record_id", "crawl_day"], "left_anti")
 
 
 def daily_counts(stream: DataFrame) -> DataFrame:
@@ -174,19 +176,27 @@ def read_latest(spark: SparkSession, output: str, upto: int | None = None) -> Da
     return keep_first(rows, [APP_KEY], LATEST_ORDER)
 
 
+#: A new snapshot is due when the rows logged since the last one exceed this share of it.
+SNAPSHOT_SHARE = 0.5
+
+
 def compact_latest(spark: SparkSession, output: str) -> None:
-    """Write a snapshot of the latest table as of the last committed batch.
+    """Write a snapshot of the latest table as of the last committed batch, once enough has changed.
 
     The snapshot goes to a new ``upto=<batch>`` partition and is then recorded
     in the commit log; nothing is deleted.  A retry after a failure appends
     the same rows again, which the read removes like any other repeated row.
     """
-    last = spark.read.parquet(f"{output}/changes").agg(F.max("batch_id")).first()[0]
+    changes = spark.read.parquet(f"{output}/changes")
+    last = changes.agg(F.max("batch_id")).first()[0]
     if last is None:
         return
     commits = _read_or_none(spark, f"{output}/commits")
-    if commits is not None and commits.where(F.col("upto") >= last).limit(1).count():
-        return
+    if commits is not None:
+        newest = commits.agg(F.max("upto")).first()[0]
+        kept = spark.read.parquet(f"{output}/snapshots").where(F.col("upto") == newest).count()
+        if changes.where(F.col("batch_id") > newest).count() <= SNAPSHOT_SHARE * kept:
+            return
     snapshot = read_latest(spark, output, upto=last).withColumn("upto", F.lit(last))
     snapshot.write.mode("append").partitionBy("upto").parquet(f"{output}/snapshots")
     spark.range(1).select(F.lit(last).alias("upto")).write.mode("append").parquet(f"{output}/commits")
@@ -197,8 +207,9 @@ def write_latest(stream: DataFrame, output: str, checkpoint: str, once: bool = T
 
     The streaming aggregation keeps one row per app in state and emits the apps
     a batch changed.  Those rows are appended to a change log partitioned by
-    batch id; after a run the log is compacted into a snapshot.  Replays append
-    rows that are already there and change nothing.
+    batch id; after a run in which the log has grown large beside the last
+    snapshot, a new one is written.  Replays append rows that are already there
+    and change nothing.
     """
     writer = latest_state(stream).writeStream.outputMode("update").foreachBatch(_change_appender(output))
     query = run(writer, checkpoint, once)
@@ -209,99 +220,52 @@ def write_latest(stream: DataFrame, output: str, checkpoint: str, once: bool = T
     return read_latest(spark, output)
 
 
-# Functions of this module run in Python workers; ship them by value so the
-# workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _moves(row: str, sign: int) -> Column:
+    """What a latest row adds to (1) or takes from (-1) its category."""
+    installs = F.col(f"{row}.installs")
+    return F.struct(
+        F.col(f"{row}.category").alias("category"), (installs * sign).alias("total"),
+        F.when(installs.isNotNull(), sign).otherwise(0).alias("valued"), F.lit(sign).alias("rows"),
+    )
 
-_STATE_COLUMNS = [c for c in TYPED_COLUMNS if c != APP_KEY]
-_STATE_DDL = ", ".join(
-    part for part in TYPED_DDL.split(", ") if not part.startswith(f"{APP_KEY} ")
-)
-_DELTA_DDL = "category string, installs_delta long, valued_delta int, rows_delta int"
-_DELTA_COLUMNS = ["category", "installs_delta", "valued_delta", "rows_delta"]
 
+def _install_counter(output: str):
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(APP_KEY, F.struct("category", "installs").alias("now"), F.lit(batch_id).alias("batch_id"))
+        rows.write.mode("append").partitionBy("batch_id").parquet(f"{output}/apps")
+        log = spark.read.parquet(f"{output}/apps")
+        # A replayed batch logs the same rows again, so they are read once.
+        now = log.where(F.col("batch_id") == batch_id).select(APP_KEY, "now").distinct()
+        earlier = log.where(F.col("batch_id") < batch_id).join(now.select(APP_KEY), APP_KEY, "left_semi")
+        before = earlier.groupBy(APP_KEY).agg(F.max_by("now", "batch_id").alias("before"))
+        moves = now.join(before, APP_KEY, "left").select(F.inline(F.array(_moves("now", 1), _moves("before", -1))))
+        totals = (
+            moves.where(F.col("category") != SHIFTED_CATEGORY).groupBy("category")
+            .agg(*[F.sum(c).alias(c) for c in ("total", "valued", "rows")])
+        )
+        _tagged_appender(f"{output}/totals")(totals, batch_id)
 
-def _plain(value):
-    """A pandas cell as a Python value, with NaN and NaT read as NULL."""
-    if value is None:
-        return None
-    try:
-        if pd.isna(value):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return value.item() if hasattr(value, "item") else value
-
-
-def _rank(row: tuple) -> tuple:
-    """Sort key whose maximum is the first row under the latest order (NULLs lowest)."""
-    values = dict(zip(_STATE_COLUMNS, row))
-    return tuple((values[c] is not None, values[c] if values[c] is not None else 0) for c in LATEST_ORDER)
-
-
-def _counted(row: tuple | None, sign: int) -> list:
-    """The installs contribution of a latest row, or nothing for the shifted category."""
-    if row is None:
-        return []
-    values = dict(zip(_STATE_COLUMNS, row))
-    category, installs = values["category"], values["installs"]
-    if category is None or category == SHIFTED_CATEGORY:
-        return []
-    valued = installs is not None
-    return [(category, sign * installs if valued else None, sign * int(valued), sign)]
-
-
-def _install_deltas(key, batches, state):
-    """Per app: keep the current latest row in state; when a new row replaces it,
-    emit its installs leaving the old category and joining the new one."""
-    current = tuple(state.get) if state.exists else None
-    best = current
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        # The chunk's first row under the latest order; only it can replace the best.
-        if len(pdf) > 1:
-            pdf = pdf.sort_values(list(LATEST_ORDER), ascending=False, na_position="last", kind="mergesort")
-        candidate = tuple(_plain(v) for v in pdf[_STATE_COLUMNS].iloc[0])
-        if best is None or _rank(candidate) > _rank(best):
-            best = candidate
-    if best is not None and best != current:
-        state.update(best)
-        yield pd.DataFrame(_counted(current, -1) + _counted(best, 1), columns=_DELTA_COLUMNS)
-
-
-def category_install_deltas(stream: DataFrame) -> DataFrame:
-    """Changes to per-category install totals as each app's latest row changes."""
-    typed = clean_listings(stream)
-    return typed.groupBy(APP_KEY).applyInPandasWithState(
-        _install_deltas, _DELTA_DDL, _STATE_DDL, "append", GroupStateTimeout.NoTimeout
-    )
+    return append
 
 
 def write_category_installs(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame | StreamingQuery:
     """Keep total installs per category current over one row per app; return them.
 
-    Per app, the state holds the current latest row; a replacing row moves its
-    installs from the old category to the new one as two deltas, so a batch
-    costs in proportion to its changes.  The deltas are summed per category in
-    state; each batch appends the categories it changed, tagged with its batch
-    id, and the current total of a category is its highest batch's row.
+    Streaming state holds each app's latest row and emits the apps a batch
+    changed.  Their installs leave the category of the row logged before and
+    join that of the new one; each batch appends what it moved per category,
+    tagged with its batch id.  A replayed batch appends equal rows, which count once.
     """
-    deltas = category_install_deltas(stream)
-    totals = deltas.groupBy("category").agg(
-        F.sum("installs_delta").alias("total"),
-        F.sum("valued_delta").alias("valued"),
-        F.sum("rows_delta").alias("rows"),
-    )
-    writer = totals.writeStream.outputMode("update").foreachBatch(_tagged_appender(output))
-    query = run(writer, checkpoint, once)
+    query = run(latest_state(stream).writeStream.outputMode("update").foreachBatch(_install_counter(output)), checkpoint, once)
     if not once:
         return query
-    written = stream.sparkSession.read.parquet(output)
-    current = written.groupBy("category").agg(
-        F.max_by(F.struct("total", "valued", "rows"), "batch_id").alias("now")
-    )
-    return current.where(F.col("now.rows") > 0).select(
-        "category",
-        F.when(F.col("now.valued") > 0, F.col("now.total")).cast("bigint").alias("total"),
+    return read_category_installs(stream.sparkSession, output)
+
+
+def read_category_installs(spark: SparkSession, output: str) -> DataFrame:
+    """The totals kept by ``write_category_installs``, as of the last batch written."""
+    sums = spark.read.parquet(f"{output}/totals").distinct().groupBy("category").agg(
+        *[F.sum(c).alias(c) for c in ("total", "valued", "rows")]
     )
+    return sums.where(F.col("rows") > 0).select("category", F.when(F.col("valued") > 0, F.col("total")).alias("total"))
