@@ -15,7 +15,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from catalog_analytics.plans import crawls, dedup, feeds, jobs, reports
+from catalog_analytics.plans import crawls, dedup, feeds, jobs, profiles, reports, streams
 
 JOBS = {
     "clean_listings_job": jobs.clean_listings_job,
@@ -25,6 +25,13 @@ JOBS = {
     "app_version_history": crawls.app_version_history,
     "shifted_records": jobs.quarantine_shifted_records,
     "full_report_run": jobs.full_report_run,
+    "feed_merge_job": jobs.feed_merge_job,
+    # Streaming jobs process what has landed since their last run.
+    "latest_stream": streams.latest_stream,
+    "stream_category_installs": streams.stream_category_installs,
+    "stream_daily_crawls": streams.stream_daily_crawls,
+    "stream_dedup_listings": streams.stream_dedup_listings,
+    "feed_stream_ingest": streams.feed_stream_ingest,
 }
 
 REPORTS = {
@@ -41,6 +48,10 @@ REPORTS = {
     "daily_crawl_counts": crawls.daily_crawl_counts,
     "feed_file_audit": feeds.feed_file_audit,
     "feed_quarantine": feeds.feed_quarantine,
+    "column_profile": profiles.column_profile,
+    "version_order_audit": profiles.version_order_audit,
+    "review_growth_by_month": profiles.review_growth_by_month,
+    "feature_rank_correlations": profiles.feature_rank_correlations,
 }
 
 

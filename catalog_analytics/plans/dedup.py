@@ -42,8 +42,8 @@ def typed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ranked_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each app's typed rows numbered from newest to oldest version.
 
-    An app too large for one task (one may hold a third of all rows) is
-    numbered with range partitioning, spread over many tasks.
+    Rows are numbered within an app's versions and dates, so an app with a
+    third of all rows is spread over many tasks.
     """
     return number_rows(typed(spark, sf_dir), APP_KEY, LATEST_ORDER, "ranking")
 

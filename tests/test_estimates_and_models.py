@@ -92,7 +92,14 @@ def test_rating_model_is_not_materially_worse_than_the_training_mean(spark, sf_d
     assert pdf.prediction.between(1.0, 5.0).all()
 
 
-def test_segments_cover_every_eligible_app(spark, sf_dir):
+def test_partner_ratings_are_predicted_better_than_by_their_mean(spark, sf_dir):
+    pdf = models.partner_rating_model(spark, sf_dir).toPandas()
+    held, mean = pdf[pdf.held_out], pdf[~pdf.held_out].rating.mean()
+    assert ((held.rating - held.prediction) ** 2).mean() < 0.9 * ((held.rating - mean) ** 2).mean()
+
+
+def test_segments_cover_every_latest_app(spark, sf_dir):
     seg = models.app_segments(spark, sf_dir)
+    assert seg.where("segment is null").count() == 0 and seg.count() == dedup.latest_rows(spark, sf_dir).count()
     assert seg.select("segment").distinct().count() == 6
     assert seg.count() == seg.select("app").distinct().count()
