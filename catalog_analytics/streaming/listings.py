@@ -146,29 +146,37 @@ def _change_appender(output: str):
     def append(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("batch_id", F.lit(batch_id))
         tagged.write.mode("append").partitionBy("batch_id").parquet(f"{output}/changes")
+        # Readers see the batch from here on.
+        done = batch.sparkSession.range(1).select(F.lit(batch_id).alias("batch_id"))
+        done.write.mode("append").parquet(f"{output}/batches")
 
     return append
 
 
+def _last_batch(spark: SparkSession, output: str) -> int | None:
+    """The newest batch that is written as a whole."""
+    done = _read_or_none(spark, f"{output}/batches")
+    return None if done is None else done.agg(F.max("batch_id")).first()[0]
+
+
 def read_latest(spark: SparkSession, output: str, upto: int | None = None) -> DataFrame:
     """The latest table kept by ``write_latest``: the newest committed snapshot,
-    plus the changes of later batches (up to ``upto`` when given), one row per app.
+    plus the changes of later batches, one row per app, as of batch ``upto`` or the
+    newest one.  A batch that is still being written is not seen at all.
 
     Log partitions older than the snapshot are pruned at run time, so a read
     costs the snapshot and the recent changes, not the whole history.  A
     snapshot counts only once its batch id is in the commit log, so one left
     half-written by a failure is never read.
     """
-    changes = spark.read.parquet(f"{output}/changes")
-    if upto is not None:
-        changes = changes.where(F.col("batch_id") <= F.lit(upto))
+    if upto is None:
+        upto = _last_batch(spark, output)
+    changes = spark.read.parquet(f"{output}/changes").where(F.col("batch_id") <= F.lit(upto))
     commits = _read_or_none(spark, f"{output}/commits")
     if commits is None:
         rows = changes.select(*TYPED_COLUMNS)
     else:
-        if upto is not None:
-            commits = commits.where(F.col("upto") <= F.lit(upto))
-        newest = commits.select(F.max("upto")).scalar()
+        newest = commits.where(F.col("upto") <= F.lit(upto)).select(F.max("upto")).scalar()
         snapshots = spark.read.parquet(f"{output}/snapshots")
         base = snapshots.where(F.col("upto") == newest).select(*TYPED_COLUMNS)
         newer = changes.where(F.col("batch_id") > F.coalesce(newest, F.lit(-1)))
@@ -188,7 +196,7 @@ def compact_latest(spark: SparkSession, output: str) -> None:
     the same rows again, which the read removes like any other repeated row.
     """
     changes = spark.read.parquet(f"{output}/changes")
-    last = changes.agg(F.max("batch_id")).first()[0]
+    last = _last_batch(spark, output)
     if last is None:
         return
     commits = _read_or_none(spark, f"{output}/commits")

@@ -114,6 +114,9 @@ def test_uncommitted_snapshot_is_ignored(spark, small_dir, landed):
     # A made-up half-written snapshot for a later batch: one wrong row, never committed.
     bogus = before.limit(1).withColumn("category", F.lit("BOGUS")).withColumn("upto", F.lit(10_000))
     bogus.write.mode("append").partitionBy("upto").parquet(os.path.join(output, "snapshots"))
+    # And a made-up half-written batch: its rows are there, but the batch is not marked as done.
+    half = before.limit(1).withColumn("current_version", F.lit("zz")).withColumn("batch_id", F.lit(10_000))
+    half.write.mode("append").partitionBy("batch_id").parquet(os.path.join(output, "changes"))
     assert same(streams.read_latest(spark, output), before)
     streams.compact_latest(spark, output)
     assert same(streams.read_latest(spark, output), before)
