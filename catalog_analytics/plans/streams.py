@@ -19,6 +19,9 @@ from catalog_analytics.streaming import feeds, listings
 #: Bounds a micro-batch, the first one over a long history too.
 FILES_PER_BATCH = 200
 
+#: Raise this when a job's state or output changes its columns: jobs then begin anew beside their old folders.
+LAYOUT = "layout-2"
+
 
 def _source(sf_dir: str, name: str) -> str:
     # A glob that matches exactly the table's file: stream sources take folders or globs.
@@ -33,7 +36,7 @@ def _listing_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _folders(spark: SparkSession, sf_dir: str, name: str) -> tuple[str, str]:
     # The same for every run of a job over one source, so that a run goes on where the last one ended.
-    base = job_dir(spark, "streams", name, hashlib.sha256(sf_dir.rstrip("/").encode()).hexdigest()[:16])
+    base = job_dir(spark, "streams", LAYOUT, name, hashlib.sha256(sf_dir.rstrip("/").encode()).hexdigest()[:16])
     return f"{base}/output", f"{base}/checkpoint"
 
 
