@@ -142,13 +142,22 @@ def write_daily_counts(stream: DataFrame, output: str, checkpoint: str, once: bo
     )
 
 
+def log_changes(batch: DataFrame, output: str, batch_id: int) -> None:
+    """Append the apps that a micro-batch changed to the change log; readers do not see them yet."""
+    tagged = batch.withColumn("batch_id", F.lit(batch_id))
+    tagged.write.mode("append").partitionBy("batch_id").parquet(f"{output}/changes")
+
+
+def commit_changes(spark: SparkSession, output: str, batch_id: int) -> None:
+    """Show readers a micro-batch whose changes are logged as a whole."""
+    done = spark.range(1).select(F.lit(batch_id).alias("batch_id"))
+    done.write.mode("append").parquet(f"{output}/batches")
+
+
 def _change_appender(output: str):
     def append(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id))
-        tagged.write.mode("append").partitionBy("batch_id").parquet(f"{output}/changes")
-        # Readers see the batch from here on.
-        done = batch.sparkSession.range(1).select(F.lit(batch_id).alias("batch_id"))
-        done.write.mode("append").parquet(f"{output}/batches")
+        log_changes(batch, output, batch_id)
+        commit_changes(batch.sparkSession, output, batch_id)
 
     return append
 
