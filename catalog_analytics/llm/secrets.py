@@ -27,9 +27,15 @@ PATTERNS = (
     ("hex", r"[0-9a-f]+", 0, 16),
 )
 KINDS = tuple(kind for kind, *_ in PATTERNS)
+#: What a text with a long enough find of each kind holds, for Spark's own search.
+HOLDS = {
+    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}""",
+    "access": "AKIA[A-Z0-9]{14}",
+    "hex": "[0-9a-f]{16}",
+}
 #: What the field adds.
 LEARNED = "learned"
-#: So many texts with a likely secret, and as many of any kind, train the field.
+#: So many texts with each kind of secret, and as many others, train the field.
 SAMPLE = 400
 WINDOW = 24
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -189,11 +195,14 @@ def learn(docs: DataFrame, seed: int = 23) -> Model:
     """Train on texts of ``docs`` with and without pattern finds; None if no text has one."""
     texts = docs.select("doc_id", "text").where("text is not null")
     order = F.xxhash64(F.lit(seed), "doc_id")
-    likely = texts.where(F.col("text").rlike("[0-9a-f]{16}|AKIA[A-Z0-9]{14}"))
+    marked = written(texts.select("doc_id", *[F.col("text").rlike(HOLDS[kind]).alias(kind) for kind in KINDS]), "secret-kinds")
     first = lambda rows: rows.select("doc_id").orderBy(order, "doc_id").limit(SAMPLE)
     # Ids are chosen first, so that only the sample's own texts reach the driver.
-    sample = written(first(likely).union(first(texts)).distinct(), "secret-sample")
-    chosen = [r.text for r in texts.join(sample, "doc_id").orderBy("doc_id", "text").limit(2 * SAMPLE).collect()]
+    sample = first(marked)
+    for kind in KINDS:  # each on its own, so that a common kind leaves room for a rare one
+        sample = sample.union(first(marked.where(kind)))
+    sample = written(sample.distinct(), "secret-sample")
+    chosen = [r.text for r in texts.join(sample, "doc_id").orderBy("doc_id", "text").limit((len(KINDS) + 1) * SAMPLE).collect()]
     draw = np.random.default_rng(seed)
     windows, tags = [], []
     for text in dict.fromkeys(chosen):
