@@ -11,10 +11,12 @@ from catalog_analytics.llm import (
     language_model,
     mixing,
     near_dedup,
+    personal_data,
     resampling,
     secrets,
     token_lengths,
     toxicity,
+    vector_codes,
     vector_search,
 )
 from catalog_analytics.llm.tables import written
@@ -108,3 +110,25 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, with counts and a digest of those that fixed patterns find."""
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.concat(F.when(s["learned"], "learned-").otherwise(""), s["kind"]), s["start"].cast("string"), s["end"].cast("string")
+    )), ",")
+    by_pattern = F.filter("spans", lambda s: ~s["learned"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: ~s["learned"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+    return personal_data.find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id", *[count(kind) for kind in personal_data.KINDS],
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["learned"])).cast("long").alias("n_learned"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector in 16 parts with 64 entries each, and how far it is from what its code stands for."""
+    coded, codebooks = vector_codes.compress(read_table(spark, folder, "embeddings"), "label")
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"), "label"
+    )
