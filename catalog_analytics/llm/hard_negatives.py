@@ -88,14 +88,18 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
                 )
                 block += 1
 
-    return written(
+    blocks = written(
         placed.repartitionByRange(shelves, *order).sortWithinPartitions(*order).drop("place").mapInArrow(
             cut,
             "block bigint, ids array<bigint>, labels array<bigint>, anchors array<boolean>, vectors array<array<bigint>>, "
             "low array<bigint>, high array<bigint>, first_label bigint, last_label bigint",
-        ).withColumn("shelf", F.spark_partition_id().cast("long")),
+        ).withColumn("part", F.spark_partition_id()),
         "vector-blocks",
     )
+    # Spark may have dealt the rows to more parts than asked for.
+    parts = blocks.agg(F.max("part") + 1).first()[0] or 1
+    key = {"shelf": F.floor(F.col("part") * F.lit(shelves) / parts).cast("long"), "block": F.col("part").cast("long") * (1 << 32) + F.col("block")}
+    return blocks.withColumns(key).drop("part")
 
 
 def _first(keys: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
