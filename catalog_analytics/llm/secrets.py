@@ -11,6 +11,8 @@ neighbouring words hidden, so that shape alone can tell.
 from __future__ import annotations
 
 import re
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ LEARNED = "learned"
 #: So many texts with each kind of secret, and as many others, train the field.
 SAMPLE = 400
 WINDOW = 24
+#: Windows that are trained on at once.
+SLICE = 1_024
 OUTSIDE, BEGIN, INSIDE = range(3)
 #: Weights by feature and tag, and by pair of neighbouring tags.
 Model = tuple[np.ndarray, np.ndarray] | None
@@ -87,7 +91,7 @@ def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     if not len(starts):
         return starts, ends, own, features
     count = lambda flags: (sums := np.concatenate([[0], np.cumsum(flags, dtype=np.int64)]))[ends] - sums[starts]
-    length, is_digit = ends - starts, digit[data]
+    length, is_digit = ends - starts - count((data & 0xC0) == 0x80), digit[data]  # in characters
     n_digit, is_word = count(is_digit), kind[data[starts]] == 1
     change = np.zeros(len(data), bool)
     change[1:] = is_digit[1:] != is_digit[:-1]
@@ -111,39 +115,44 @@ def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, own, features + np.concatenate([[0], np.cumsum(FEATURE_SIZES[:-1])])
 
 
-def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
-    most = x.max(axis=axis, keepdims=True)
-    return np.squeeze(most, axis) + np.log(np.exp(x - most).sum(axis=axis))
+def _expected(emission: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of every tag of every token, and how often each tag is expected to follow each other one."""
+    n, length, _ = emission.shape
+    chance, move = np.exp(emission - emission.max(axis=2, keepdims=True)), np.exp(moves)
+    forward, scale = np.empty_like(chance), np.empty((length, n, 1))
+    state = np.ones((n, 3))
+    for t in range(length):
+        state = (state if t == 0 else state @ move) * chance[:, t]
+        scale[t] = state.sum(axis=1, keepdims=True)
+        forward[:, t] = state = state / scale[t]
+    pairs, after = np.zeros((3, 3)), np.ones((n, 3))
+    for t in range(length - 1, 0, -1):
+        ahead = chance[:, t] * after / scale[t]
+        pairs += forward[:, t - 1].T @ ahead
+        after = ahead @ move.T
+        forward[:, t - 1] *= after
+    return forward, pairs * move
 
 
 def train(windows: np.ndarray, tags: np.ndarray, steps: int = 150) -> tuple[np.ndarray, np.ndarray]:
     """Weights by feature and tag, and by pair of neighbouring tags, at the highest penalised likelihood.
 
     ``windows`` is (window, token, feature), ``tags`` (window, token).  The gradient is what the data show less what
-    forward-backward expects.
+    forward-backward expects, summed over slices of the windows.
     """
-    n, length, _ = windows.shape
     size = sum(FEATURE_SIZES)
     weights, moves = np.zeros((size, 3)), np.zeros((3, 3))
-    seen = np.eye(3)[tags]
-    seen_moves = np.einsum("nti,ntj->ij", seen[:, :-1], seen[:, 1:])
     moment = [np.zeros((size + 3, 3)), np.zeros((size + 3, 3))]
     for step in range(1, steps + 1):
-        emission = weights[windows].sum(axis=2)
-        forward, backward = np.empty((n, length, 3)), np.zeros((n, length, 3))
-        forward[:, 0] = emission[:, 0]
-        for t in range(1, length):
-            forward[:, t] = emission[:, t] + _log_sum(forward[:, t - 1, :, None] + moves, 1)
-        for t in range(length - 2, -1, -1):
-            backward[:, t] = _log_sum(moves + (emission[:, t + 1] + backward[:, t + 1])[:, None], 2)
-        total = _log_sum(forward[:, -1], 1)
-        expected = np.exp(forward + backward - total[:, None, None])
-        pair = np.exp(
-            forward[:, :-1, :, None] + moves + (emission[:, 1:] + backward[:, 1:])[:, :, None] - total[:, None, None, None]
-        )
-        gap = np.repeat((seen - expected).reshape(-1, 3), windows.shape[2], axis=0)
-        gradient = np.stack([np.bincount(windows.ravel(), gap[:, tag], minlength=size) for tag in range(3)], axis=1)
-        gradient = np.vstack([gradient - 0.1 * weights, seen_moves - pair.sum(axis=(0, 1)) - 0.1 * moves])
+        gradient = np.vstack([-0.1 * weights, -0.1 * moves])
+        for at in range(0, len(windows), SLICE):
+            part, seen = windows[at : at + SLICE], np.eye(3)[tags[at : at + SLICE]]
+            expected, pairs = _expected(sum(weights[part[:, :, c]] for c in range(part.shape[2])), moves)
+            gap = (seen - expected).reshape(-1, 3)
+            for column in part.reshape(-1, part.shape[2]).T:
+                for tag in range(3):
+                    gradient[:size, tag] += np.bincount(column, gap[:, tag], size)
+            gradient[size:] += np.einsum("nti,ntj->ij", seen[:, :-1], seen[:, 1:]) - pairs
         moment = [0.9 * moment[0] + 0.1 * gradient, 0.99 * moment[1] + 0.01 * gradient**2]
         change = 0.1 * (moment[0] / (1 - 0.9**step)) / (np.sqrt(moment[1] / (1 - 0.99**step)) + 1e-8)
         weights, moves = weights + change[:size], moves + change[size:]
@@ -191,41 +200,54 @@ def decode(features: np.ndarray, own: np.ndarray, weights: np.ndarray, moves: np
     return _viterbi(emission, first, last, moves, (np.isin(first, own[:-1]), np.isin(last, own[1:])))
 
 
-def learn(docs: DataFrame, seed: int = 23) -> Model:
-    """Train on texts of ``docs`` with and without pattern finds; None if no text has one."""
+def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of tokens of every text, at most four around finds and two anywhere, with the kind of the find."""
+    for batch in batches:
+        found = {"kind": [], "features": [], "tags": []}
+        for text in batch.column("text").to_pylist():
+            data = np.frombuffer(text.encode(), np.uint8)
+            starts, ends, _, features = tokens(data, np.array([0, len(data)]))
+            if len(starts) < WINDOW:
+                continue
+            draw = np.random.default_rng(zlib.crc32(data))
+            tag, places = np.zeros(len(starts), np.int8), {}
+            first_bytes = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # where each character begins
+            for start, index, end in pattern_spans(text):
+                if KINDS[index] == "assign":  # the value, without its name
+                    start = re.compile(PATTERNS[index][1], re.IGNORECASE | re.ASCII).match(text, start).start(2)
+                inside = np.flatnonzero((ends > first_bytes[start]) & (starts < first_bytes[end])) if len(places) < 4 else []
+                tag[inside] = INSIDE
+                tag[inside[:1]] = BEGIN
+                places |= {int(at): KINDS[index] for at in inside[:1]}
+            for place, kind in [*places.items(), *((int(at), None) for at in draw.integers(0, len(tag), 2))]:
+                first = int(np.clip(place - draw.integers(4, WINDOW - 4), 0, len(tag) - WINDOW))
+                found["kind"].append(kind)
+                found["features"].append(features[first : first + WINDOW].astype(np.int16).tobytes())
+                found["tags"].append(tag[first : first + WINDOW].tobytes())
+        yield pa.RecordBatch.from_arrays([pa.array(found["kind"], pa.string()), *(pa.array(found[c], pa.binary()) for c in ("features", "tags"))], list(found))
+
+
+def training_windows(docs: DataFrame, seed: int = 23) -> DataFrame:
+    """Stretches of tokens to learn from, cut out of a bounded sample of texts: ``kind``, ``features`` and ``tags``."""
     texts = docs.select("doc_id", "text").where("text is not null")
     order = F.xxhash64(F.lit(seed), "doc_id")
     marked = written(texts.select("doc_id", *[F.col("text").rlike(HOLDS[kind]).alias(kind) for kind in KINDS]), "secret-kinds")
     first = lambda rows: rows.select("doc_id").orderBy(order, "doc_id").limit(SAMPLE)
-    # Ids are chosen first, so that only the sample's own texts reach the driver.
     sample = first(marked)
     for kind in KINDS:  # each on its own, so that a common kind leaves room for a rare one
         sample = sample.union(first(marked.where(kind)))
     sample = written(sample.distinct(), "secret-sample")
-    chosen = [r.text for r in texts.join(sample, "doc_id").orderBy("doc_id", "text").limit((len(KINDS) + 1) * SAMPLE).collect()]
-    draw = np.random.default_rng(seed)
-    windows, tags = [], []
-    for text in dict.fromkeys(chosen):
-        data = np.frombuffer(text.encode(), np.uint8)
-        starts, ends, _, features = tokens(data, np.array([0, len(data)]))
-        if len(starts) < WINDOW:
-            continue
-        tag = np.zeros(len(starts), np.int64)
-        for start, index, end in pattern_spans(text):
-            if KINDS[index] == "assign":  # the value, without its name
-                start = re.compile(PATTERNS[index][1], re.IGNORECASE | re.ASCII).match(text, start).start(2)
-            begin, stop = len(text[:start].encode()), len(text[:end].encode())
-            inside = np.flatnonzero((ends > begin) & (starts < stop))
-            tag[inside] = INSIDE
-            tag[inside[:1]] = BEGIN
-        places = [*np.flatnonzero(tag == BEGIN)[:4], *draw.integers(0, len(tag), 2)]
-        for place in places:
-            first = int(np.clip(place - draw.integers(4, WINDOW - 4), 0, len(tag) - WINDOW))
-            windows.append(features[first : first + WINDOW])
-            tags.append(tag[first : first + WINDOW])
-    if not any(t.any() for t in tags):
+    windows = texts.join(sample, "doc_id").select("text").mapInArrow(_cut_windows, "kind string, features binary, tags binary")
+    return windows.distinct().orderBy("features", "tags", "kind").limit((len(KINDS) + 1) * SAMPLE * 6)
+
+
+def learn(docs: DataFrame, seed: int = 23) -> Model:
+    """Train on texts of ``docs`` with and without pattern finds; None if no text has one."""
+    cut = written(training_windows(docs, seed), "secret-windows").toPandas()
+    tags = np.frombuffer(b"".join(cut.tags), np.int8).reshape(-1, WINDOW)
+    if not tags.any():
         return None
-    found = np.stack(windows)
+    found = np.frombuffer(b"".join(cut.features), np.int16).reshape(-1, WINDOW, len(FEATURE_SIZES))
     blank = np.concatenate([[0], np.cumsum(FEATURE_SIZES[:-1])])
     hidden = found.copy()
     hidden[:, :, list(NEIGHBOURS)] = blank[list(NEIGHBOURS)]
