@@ -20,6 +20,7 @@ from catalog_analytics.llm import (
     vector_search,
 )
 from catalog_analytics.llm.tables import written
+from catalog_analytics.llm.vectors import whole_components
 from catalog_analytics.sources.tables import read_table
 
 
@@ -69,7 +70,7 @@ def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
-    vectors = vector_search.whole_components(read_table(spark, folder, "embeddings"))
+    vectors = whole_components(read_table(spark, folder, "embeddings"))
     return vector_search.top_k(vectors, F.col("vec_id") % 50 == 0)
 
 
