@@ -31,6 +31,7 @@ JOBS = {
     "stream_category_installs": streams.stream_category_installs,
     "stream_daily_crawls": streams.stream_daily_crawls,
     "stream_dedup_listings": streams.stream_dedup_listings,
+    "silent_apps_stream": streams.silent_apps_stream,
     "feed_stream_ingest": streams.feed_stream_ingest,
 }
 

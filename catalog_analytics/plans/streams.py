@@ -10,17 +10,18 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from catalog_analytics.session import job_dir
+from catalog_analytics.functions import utc_month
+from catalog_analytics.session import fresh_dir, job_dir
 from catalog_analytics.sources.tables import read_feed_lines, read_listings, table_path
-from catalog_analytics.streaming import feeds, listings
-
+from catalog_analytics.streaming import feeds, listings, silences
 
 #: Bounds a micro-batch, the first one over a long history too.
 FILES_PER_BATCH = 200
 
 #: Raise this when a job's state or output changes its columns: jobs then begin anew beside their old folders.
-LAYOUT = "layout-2"
+LAYOUT = "layout-3"
 
 
 def _source(sf_dir: str, name: str) -> str:
@@ -60,10 +61,48 @@ def stream_dedup_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return listings.write_dedup_records(_listing_stream(spark, sf_dir), output, checkpoint)
 
 
+def silent_apps_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apps that were not crawled for more than 60 days, and when they came back."""
+    output, checkpoint = _folders(spark, sf_dir, "silent_apps")
+    return silences.write_silences(_listing_stream(spark, sf_dir), output, checkpoint)
+
+
+def latest_stream_reads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replay the stored history month by month into a new streamed latest table, and record what its readers see.
+
+    Each month is read twice: while its batch is logged but not committed, and after its commit.  Returns the
+    apps and reviews of every read.
+    """
+    base = fresh_dir(spark, "latest-reads")
+    history, landing, output, seen = (f"{base}/{name}" for name in ("history", "landing", "latest", "seen"))
+    rows = read_listings(spark, sf_dir)
+    rows.withColumn("month", utc_month("crawled_at")).write.partitionBy("month").parquet(history)
+    by_month = listings.read_log(spark, history, rows.withColumn("month", utc_month("crawled_at")).schema)
+    for month in [r.month for r in by_month.select("month").distinct().orderBy("month").collect()]:
+        by_month.where(F.col("month") == F.lit(month)).drop("month").write.mode("append").parquet(landing)
+
+        def observe(session: SparkSession, phase: str, month=month) -> None:
+            read = listings.read_latest(session, output).agg(
+                F.count("*").alias("apps"), F.sum(F.col("reviews").cast("long")).alias("total_reviews")
+            )
+            read.select(F.lit(month).alias("month_start"), F.lit(phase).alias("phase"), "*").write.mode("append").parquet(seen)
+
+        def merge(batch: DataFrame, batch_id: int, observe=observe) -> None:
+            listings.log_changes(batch, output, batch_id)
+            observe(batch.sparkSession, "during")
+            listings.commit_changes(batch.sparkSession, output, batch_id)
+            observe(batch.sparkSession, "after")
+
+        stream = listings.latest_state(listings.listing_stream(spark, landing, rows.schema))
+        listings.run(stream.writeStream.outputMode("update").foreachBatch(merge), f"{base}/checkpoint")
+        listings.compact_latest(spark, output)
+    return listings.read_log(spark, seen, "month_start date, phase string, apps bigint, total_reviews bigint")
+
+
 def feed_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     output, checkpoint = _folders(spark, sf_dir, "feed_ingest")
     schema = read_feed_lines(spark, sf_dir).schema
-    stream = feeds.line_stream(spark, _source(sf_dir, "feed_lines"), schema)
+    stream = feeds.line_stream(spark, _source(sf_dir, "feed_lines"), schema, FILES_PER_BATCH)
     return feeds.ingest_lines(stream, output, checkpoint)
 
 

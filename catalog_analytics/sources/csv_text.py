@@ -31,8 +31,8 @@ HEADER, BLANK, QUOTING, TOO_FEW, TOO_MANY, RECORD = (
 
 def clean_text(line: Column) -> Column:
     """The line without one leading byte-order mark and one trailing carriage return."""
-    no_cr = F.regexp_replace(line, r"\r\z", "")
-    return F.regexp_replace(no_cr, r"\A\x{FEFF}", "")
+    no_cr = F.when(F.endswith(line, F.lit("\r")), F.left(line, F.char_length(line) - 1)).otherwise(line)
+    return F.when(F.startswith(no_cr, F.lit("\ufeff")), F.substring(no_cr, F.lit(2), F.char_length(no_cr))).otherwise(no_cr)
 
 
 def field_count(text: Column) -> Column:
@@ -44,14 +44,13 @@ def field_count(text: Column) -> Column:
 def line_kind(line: Column) -> Column:
     """Classify a raw line as header, blank, quoting, too few or many fields, or record."""
     text = clean_text(line)
-    n = field_count(text)
+    # The sign picks the class, so that fields are counted once.
+    by_count = F.element_at(F.array(*[F.lit(kind) for kind in (TOO_FEW, RECORD, TOO_MANY)]), F.signum(field_count(text) - FIELD_COUNT).cast("int") + 2)
     return (
         F.when(text == "", BLANK)
         .when(text == CSV_HEADER, HEADER)
         .when(~text.rlike(WELL_QUOTED), QUOTING)
-        .when(n < FIELD_COUNT, TOO_FEW)
-        .when(n > FIELD_COUNT, TOO_MANY)
-        .otherwise(RECORD)
+        .otherwise(by_count)
     )
 
 
@@ -75,9 +74,9 @@ def parse_fields(text: Column) -> Column:
 
 def flagged_lines(lines: DataFrame) -> DataFrame:
     """Malformed lines of already de-duplicated input, with the reason."""
-    kinds = lines.withColumn("reason", line_kind(F.col("line")))
-    flagged = kinds.where(F.col("reason").isin(QUOTING, TOO_FEW, TOO_MANY))
-    return flagged.select("file", "line_no", "reason", "line")
+    # Exploding an array of one class keeps the filter from being moved before it, which would classify each line twice.
+    kinds = lines.select("file", "line_no", F.explode_outer(F.array(line_kind(F.col("line")))).alias("reason"), "line")
+    return kinds.where(F.col("reason").isin(QUOTING, TOO_FEW, TOO_MANY))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:

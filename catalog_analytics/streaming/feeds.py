@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from catalog_analytics.sources import csv_text
-from catalog_analytics.streaming.listings import run
+from catalog_analytics.streaming.listings import read_log, run
 
 
 def line_stream(
@@ -39,4 +39,4 @@ def ingest_lines(stream: DataFrame, output: str, checkpoint: str, once: bool = T
         queries.append(run(writer, f"{checkpoint}/{name}", once))
     if not once:
         return queries
-    return stream.sparkSession.read.parquet(f"{output}/records")
+    return read_log(stream.sparkSession, f"{output}/records", records.schema)

@@ -23,6 +23,7 @@ from catalog_analytics.schema import (
     LISTING_COLUMNS,
     SHIFTED_CATEGORY,
     TYPED_COLUMNS,
+    TYPED_DDL,
 )
 
 
@@ -47,13 +48,20 @@ def run(writer: DataStreamWriter, checkpoint: str, once: bool = True) -> Streami
     return query
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_log(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows written under ``path`` so far; none if nothing was written, or only batches without rows."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # missing or still empty
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return spark.createDataFrame([], schema)
+
+
+CHANGES = f"{TYPED_DDL}, batch_id int"
+SNAPSHOTS = f"{TYPED_DDL}, upto int"
+DAILY_COUNTS = "crawl_day date, row_count bigint, batch_id int"
+INSTALL_MOVES = "category string, total bigint, valued bigint, rows bigint, batch_id int"
 
 
 def record_id() -> Column:
@@ -73,9 +81,7 @@ def new_records(batch: DataFrame, output: str) -> DataFrame:
     spark = batch.sparkSession
     rows = batch.select(*LISTING_COLUMNS, record_id().alias("record_id"), utc_day("crawled_at").alias("crawl_day"))
     rows = rows.dropDuplicates(["record_id", "crawl_day"])
-    written = _read_or_none(spark, output)
-    if written is None:
-        return rows
+    written = read_log(spark, output, rows.schema)
     # The days of one batch are bounded by the calendar, so they are listed on
     # the driver and prune the written partitions statically.
     days = [r[0] for r in batch.select(utc_day("crawled_at")).distinct().collect()]
@@ -113,7 +119,7 @@ def write_dedup_records(stream: DataFrame, output: str, checkpoint: str, once: b
     query = run(stream.writeStream.foreachBatch(append), checkpoint, once)
     if not once:
         return query
-    return stream.sparkSession.read.parquet(output).select(*LISTING_COLUMNS)
+    return read_log(stream.sparkSession, output, stream.select(*LISTING_COLUMNS).schema)
 
 
 def _tagged_appender(output: str):
@@ -136,7 +142,7 @@ def write_daily_counts(stream: DataFrame, output: str, checkpoint: str, once: bo
         return query
     spark = stream.sparkSession
     return (
-        spark.read.parquet(output)
+        read_log(spark, output, DAILY_COUNTS)
         .groupBy("crawl_day")
         .agg(F.max_by("row_count", "batch_id").alias("row_count"))
     )
@@ -164,8 +170,7 @@ def _change_appender(output: str):
 
 def _last_batch(spark: SparkSession, output: str) -> int | None:
     """The newest batch that is written as a whole."""
-    done = _read_or_none(spark, f"{output}/batches")
-    return None if done is None else done.agg(F.max("batch_id")).first()[0]
+    return read_log(spark, f"{output}/batches", "batch_id int").agg(F.max("batch_id")).first()[0]
 
 
 def read_latest(spark: SparkSession, output: str, upto: int | None = None) -> DataFrame:
@@ -180,16 +185,11 @@ def read_latest(spark: SparkSession, output: str, upto: int | None = None) -> Da
     """
     if upto is None:
         upto = _last_batch(spark, output)
-    changes = spark.read.parquet(f"{output}/changes").where(F.col("batch_id") <= F.lit(upto))
-    commits = _read_or_none(spark, f"{output}/commits")
-    if commits is None:
-        rows = changes.select(*TYPED_COLUMNS)
-    else:
-        newest = commits.where(F.col("upto") <= F.lit(upto)).select(F.max("upto")).scalar()
-        snapshots = spark.read.parquet(f"{output}/snapshots")
-        base = snapshots.where(F.col("upto") == newest).select(*TYPED_COLUMNS)
-        newer = changes.where(F.col("batch_id") > F.coalesce(newest, F.lit(-1)))
-        rows = base.unionByName(newer.select(*TYPED_COLUMNS))
+    changes = read_log(spark, f"{output}/changes", CHANGES).where(F.col("batch_id") <= F.lit(upto))
+    newest = read_log(spark, f"{output}/commits", "upto int").where(F.col("upto") <= F.lit(upto)).select(F.max("upto")).scalar()
+    base = read_log(spark, f"{output}/snapshots", SNAPSHOTS).where(F.col("upto") == newest)
+    newer = changes.where(F.col("batch_id") > F.coalesce(newest, F.lit(-1)))
+    rows = base.select(*TYPED_COLUMNS).unionByName(newer.select(*TYPED_COLUMNS))
     return keep_first(rows, [APP_KEY], LATEST_ORDER)
 
 
@@ -204,15 +204,13 @@ def compact_latest(spark: SparkSession, output: str) -> None:
     in the commit log; nothing is deleted.  A retry after a failure appends
     the same rows again, which the read removes like any other repeated row.
     """
-    changes = spark.read.parquet(f"{output}/changes")
     last = _last_batch(spark, output)
     if last is None:
         return
-    commits = _read_or_none(spark, f"{output}/commits")
-    if commits is not None:
-        newest = commits.agg(F.max("upto")).first()[0]
-        kept = spark.read.parquet(f"{output}/snapshots").where(F.col("upto") == newest).count()
-        if changes.where(F.col("batch_id") > newest).count() <= SNAPSHOT_SHARE * kept:
+    newest = read_log(spark, f"{output}/commits", "upto int").agg(F.max("upto")).first()[0]
+    if newest is not None:
+        kept = read_log(spark, f"{output}/snapshots", SNAPSHOTS).where(F.col("upto") == newest).count()
+        if read_log(spark, f"{output}/changes", CHANGES).where(F.col("batch_id") > newest).count() <= SNAPSHOT_SHARE * kept:
             return
     snapshot = read_latest(spark, output, upto=last).withColumn("upto", F.lit(last))
     snapshot.write.mode("append").partitionBy("upto").parquet(f"{output}/snapshots")
@@ -249,19 +247,18 @@ def _moves(row: str, sign: int) -> Column:
 def _install_counter(output: str):
     def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(APP_KEY, F.struct("category", "installs").alias("now"), F.lit(batch_id).alias("batch_id"))
-        rows.write.mode("append").partitionBy("batch_id").parquet(f"{output}/apps")
-        log = spark.read.parquet(f"{output}/apps")
+        log_changes(batch, output, batch_id)
+        row = F.struct("category", "installs")
         # A replayed batch logs the same rows again, so they are read once.
-        now = log.where(F.col("batch_id") == batch_id).select(APP_KEY, "now").distinct()
-        earlier = log.where(F.col("batch_id") < batch_id).join(now.select(APP_KEY), APP_KEY, "left_semi")
-        before = earlier.groupBy(APP_KEY).agg(F.max_by("now", "batch_id").alias("before"))
+        now = read_log(spark, f"{output}/changes", CHANGES).where(F.col("batch_id") == batch_id).select(APP_KEY, row.alias("now")).distinct()
+        before = read_latest(spark, output, upto=batch_id - 1).select(APP_KEY, row.alias("before"))
         moves = now.join(before, APP_KEY, "left").select(F.inline(F.array(_moves("now", 1), _moves("before", -1))))
         totals = (
             moves.where(F.col("category") != SHIFTED_CATEGORY).groupBy("category")
             .agg(*[F.sum(c).alias(c) for c in ("total", "valued", "rows")])
         )
         _tagged_appender(f"{output}/totals")(totals, batch_id)
+        commit_changes(spark, output, batch_id)
 
     return append
 
@@ -270,19 +267,21 @@ def write_category_installs(stream: DataFrame, output: str, checkpoint: str, onc
     """Keep total installs per category current over one row per app; return them.
 
     Streaming state holds each app's latest row and emits the apps a batch
-    changed.  Their installs leave the category of the row logged before and
+    changed.  Their installs leave the category of the row in the latest table before and
     join that of the new one; each batch appends what it moved per category,
     tagged with its batch id.  A replayed batch appends equal rows, which count once.
+    The latest table is kept as ``write_latest`` keeps it, so its log stays short.
     """
     query = run(latest_state(stream).writeStream.outputMode("update").foreachBatch(_install_counter(output)), checkpoint, once)
     if not once:
         return query
+    compact_latest(stream.sparkSession, output)
     return read_category_installs(stream.sparkSession, output)
 
 
 def read_category_installs(spark: SparkSession, output: str) -> DataFrame:
     """The totals kept by ``write_category_installs``, as of the last batch written."""
-    sums = spark.read.parquet(f"{output}/totals").distinct().groupBy("category").agg(
+    sums = read_log(spark, f"{output}/totals", INSTALL_MOVES).distinct().groupBy("category").agg(
         *[F.sum(c).alias(c) for c in ("total", "valued", "rows")]
     )
     return sums.where(F.col("rows") > 0).select("category", F.when(F.col("valued") > 0, F.col("total")).alias("total"))

@@ -15,10 +15,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from catalog_analytics.functions import utc_month
 from catalog_analytics.plans import crawls, dedup, feeds, reports
+from catalog_analytics.plans import streams as stream_jobs
+from catalog_analytics.plans.listings import clean_listings, keep_latest
 from catalog_analytics.sources.tables import read_feed_lines, read_listings
 from catalog_analytics.streaming import feeds as feed_streams
 from catalog_analytics.streaming import listings as streams
+from catalog_analytics.streaming import silences
 
 PARTS = 4
 
@@ -135,3 +139,56 @@ def test_streams_on_odd_rows_survive_restarts(spark, odd_dir):
 
 def rows_of(df) -> Counter:
     return Counter(tuple("NaN" if v != v else v for v in r) for r in df.collect())
+
+
+def test_streams_begin_with_a_batch_without_complete_rows(spark, small_dir):
+    raw = read_listings(spark, small_dir)
+    folder = tempfile.mkdtemp(prefix="landed-incomplete-")
+    raw.limit(5).withColumn("genres", F.lit(None).cast("string")).coalesce(1).write.parquet(os.path.join(folder, "part-0"))
+    paths = [os.path.join(folder, "part-0"), *landed_parts(raw, [F.monotonically_increasing_id()], folder)[:2]]
+    rows = spark.read.parquet(*paths)
+    latest = keep_latest(clean_listings(rows))
+    assert same(run_with_restart(spark, (paths, raw.schema), streams.write_latest), latest)
+    totals = run_with_restart(spark, (paths, raw.schema), streams.write_category_installs)
+    assert rows_of(totals) == rows_of(reports.installs_by_category(latest))
+    # Only that first file: no job fails, and none has a row to show.
+    assert run_with_restart(spark, (paths[:1], raw.schema), streams.write_latest).count() == 0
+    assert run_with_restart(spark, (paths[:1], raw.schema), streams.write_category_installs).count() == 0
+    assert run_with_restart(spark, (paths[:1], raw.schema), streams.write_dedup_records).count() == 5
+
+
+def all_silences(rows, days=60) -> Counter:
+    """Silences of every app by going through its crawls in order."""
+    crawls, pause = {}, days * 86_400
+    for app, at in rows:
+        crawls.setdefault(app, set()).add(at)
+    newest, found = max(at for times in crawls.values() for at in times), Counter()
+    for app in crawls.keys() - {None}:
+        times = sorted(crawls[app])
+        for last, back in zip(times, [*times[1:], None]):
+            if ((back or newest) - last).total_seconds() > pause:
+                found[app, last, back] += 1
+    return found
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_silences_are_reported_and_corrected(spark, folder, request):
+    raw = read_listings(spark, request.getfixturevalue(folder))
+    landed = landed_parts(raw, [F.xxhash64("app", "crawled_at")], tempfile.mkdtemp(prefix="landed-silent-"))  # in no order of time
+    first = run_with_restart(spark, (landed[:1], raw.schema), silences.write_silences)
+    seen = lambda paths: [tuple(r) for r in spark.read.parquet(*paths).select("app", "crawled_at").collect()]
+    assert rows_of(first) == all_silences(seen(landed[:1]))
+    assert rows_of(run_with_restart(spark, (landed, raw.schema), silences.write_silences)) == all_silences(seen(landed))
+
+
+def test_readers_of_the_latest_table_see_whole_months(spark, small_dir):
+    got = {(r.month_start, r.phase): (r.apps, r.total_reviews) for r in stream_jobs.latest_stream_reads(spark, small_dir).collect()}
+    rows = read_listings(spark, small_dir)
+    before = (0, None)
+    months = sorted({month for month, _ in got})
+    assert len(got) == 2 * len(months) == 2 * rows.select(utc_month("crawled_at")).distinct().count()
+    for month in months:
+        assert got[month, "during"] == before
+        latest = keep_latest(clean_listings(rows.where(utc_month("crawled_at") <= F.lit(month))))
+        before = tuple(latest.agg(F.count("*"), F.sum("reviews")).first())
+        assert got[month, "after"] == before
