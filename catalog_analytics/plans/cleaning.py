@@ -6,7 +6,7 @@ for every raw row, so a data team can audit a rule on the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_analytics.functions import (
@@ -101,10 +101,15 @@ def conversion_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     ).select("source_column", F.col("failures").cast("bigint").alias("failures"))
 
 
-def shifted_records(raw: DataFrame) -> DataFrame:
-    """Records whose fields slid one column left: the category holds 'NaN' or a number."""
+def is_shifted() -> Column:
+    """Whether a record's fields slid one column left: the category holds 'NaN' or a number."""
     category = F.trim(F.col("category"))
-    return raw.where((category == "NaN") | category.rlike(r"^[0-9]+([.][0-9]+)?$"))
+    return F.coalesce((category == "NaN") | category.rlike(r"^[0-9]+([.][0-9]+)?$"), F.lit(False))
+
+
+def shifted_records(raw: DataFrame) -> DataFrame:
+    """Records whose fields slid one column left."""
+    return raw.where(is_shifted())
 
 
 # Reference SQL (DuckDB) for the conversion audits.

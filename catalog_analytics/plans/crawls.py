@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalog_analytics.functions import digits_to_long, utc_day, utc_month
@@ -163,3 +163,42 @@ SELECT l.category, CAST(count(*) AS BIGINT) AS apps, CAST(sum(p.periods) AS BIGI
        avg(CAST(p.periods AS DOUBLE)) AS periods_per_app
 FROM latest l JOIN periods p ON l.app = p.app GROUP BY l.category
 """)
+
+
+def time_to_next_update(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per category, the share of versions still current after so many days, counting those not replaced yet (Kaplan-Meier).
+
+    Version periods are counted per app and length before they meet the app's category.
+    """
+    raw = read_listings(spark, sf_dir)
+    last = raw.where(F.col("current_ver").isNotNull()).groupBy("app").agg(F.max("crawled_at").alias("last_crawled"))
+    periods = version_history(raw).join(last, "app")
+    length = F.unix_micros(F.coalesce("valid_to", "last_crawled")) - F.unix_micros("valid_from")
+    per_app = periods.groupBy("app", F.floor(length / 86_400_000_000).cast("int").alias("days")).agg(
+        F.count("valid_to").alias("ended"), F.count("*").alias("periods")
+    )
+    lengths = per_app.join(latest_listings(spark, sf_dir).select("app", "category"), "app").groupBy("category", "days").agg(
+        F.sum("ended").alias("ended"), F.sum("periods").alias("periods")
+    )
+    # One row per category and length in days.
+    longer = Window.partitionBy("category").orderBy(F.desc("days"))
+    shorter = Window.partitionBy("category").orderBy("days")
+    counted = lengths.withColumn("at_risk", F.sum("periods").over(longer))
+    return (
+        counted.withColumn("waiting", F.product(1 - F.col("ended") / F.col("at_risk")).over(shorter))
+        .where("ended > 0").select("category", "days", "ended", "at_risk", "waiting")
+    )
+
+
+TIME_TO_NEXT_UPDATE_SQL = with_latest(f"""
+, history AS ({APP_VERSION_HISTORY_SQL}),
+last AS (SELECT app, max(crawled_at) AS last_crawled FROM listings WHERE current_ver IS NOT NULL GROUP BY app),
+lengths AS (
+  SELECT l.category, CAST(floor((epoch_us(coalesce(h.valid_to, last.last_crawled)) - epoch_us(h.valid_from)) / 86400000000) AS INTEGER) AS days,
+         count(h.valid_to) AS ended, count(*) AS periods
+  FROM history h JOIN last ON last.app = h.app JOIN latest l ON l.app = h.app GROUP BY 1, 2),
+counted AS (SELECT *, sum(periods) OVER (PARTITION BY category ORDER BY days DESC) AS at_risk FROM lengths)
+SELECT category, days, CAST(ended AS BIGINT) AS ended, CAST(at_risk AS BIGINT) AS at_risk, waiting FROM (
+  SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY category ORDER BY days) AS waiting FROM counted)
+WHERE ended > 0
+""")

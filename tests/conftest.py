@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("listings", "feed_lines", "categories")
+TABLES = ("listings", "partner_listings", "feed_lines", "categories")
 
 
 def data_root() -> str:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import pandas as pd
 import pytest
 
 from catalog_analytics.operators.runs import value_periods
+from catalog_analytics.operators.similar import similar_pairs
 from catalog_analytics.plans import clusters, feeds
 from catalog_analytics.plans.listings import typed_listings
 from catalog_analytics.schema import CSV_HEADER, RAW_COLUMNS
@@ -223,3 +225,28 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     nodes = spark.createDataFrame([(n,) for n in [*names, *range(5000, 7000), 9000]], "node bigint")
     got = dict(connected_components(nodes, edges).collect())
     assert got == {n: 0 for n in names} | {n: 5000 for n in range(5000, 7000)} | {9000: 9000}
+
+
+def edits_between(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_similar_texts_equal_all_pairs(spark):
+    draw = random.Random(3)
+    texts = {"", "a", "ab", "ba", "abc", "é", "\U0001f600", "Zumo Flashlight", "zumo flashlight", "Zumo Flashlight "}
+    for length in (4, 9, 20, 46, 47, 48, 49, 50, 51, 90):
+        for _ in range(6):
+            text = "".join(draw.choice("abcdé \U0001f600") for _ in range(length))
+            texts.add(text)
+            for _ in range(6):
+                at = draw.randrange(len(text))
+                text = draw.choice([text[:at] + text[at + 1 :], text[:at] + "x" + text[at:], text[:at] + "y" + text[at + 1 :]])
+                texts.add(text)
+    near = ((a, b, edits_between(a, b)) for a in texts for b in texts if a < b and abs(len(a) - len(b)) <= 2)
+    found = similar_pairs(spark.createDataFrame([(t,) for t in [*texts, None]], "name string"), "name")
+    assert sorted(tuple(r) for r in found.collect()) == sorted(pair for pair in near if pair[2] <= 2)
