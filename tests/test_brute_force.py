@@ -239,7 +239,7 @@ def edits_between(a: str, b: str) -> int:
 def test_similar_texts_equal_all_pairs(spark):
     draw = random.Random(3)
     texts = {"", "a", "ab", "ba", "abc", "é", "\U0001f600", "Zumo Flashlight", "zumo flashlight", "Zumo Flashlight "}
-    for length in (4, 9, 20, 46, 47, 48, 49, 50, 51, 90):
+    for length in (4, 9, 20, 30, 31, 32, 33, 34, 35, 90):
         for _ in range(6):
             text = "".join(draw.choice("abcdé \U0001f600") for _ in range(length))
             texts.add(text)
