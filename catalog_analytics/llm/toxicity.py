@@ -213,7 +213,8 @@ def toxicity(docs: DataFrame, labelled: DataFrame, seed: int = 3) -> DataFrame:
     ``ratio`` is the mean of the text's log-likelihood ratios per word, as the fitted curve weighs them.
 
     ``labelled`` has ``doc_id`` and ``toxic`` (0 or 1) of the documents to learn from; other labels are ignored.  Null and
-    empty texts score like a text without any telling word.  If a class is missing, every score is the share of toxic labels.
+    empty texts score like a text without any telling word.  If a class is missing, every score is near the share of toxic labels;
+    without any label, or none left to fit the curve on, it is next to 0.
     """
     known = labelled.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sizes = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -230,7 +231,7 @@ def toxicity(docs: DataFrame, labelled: DataFrame, seed: int = 3) -> DataFrame:
     models = _models(pairs)
     fitted = _ratios(sample.where("fits").select("toxic", "text"), models).toPandas()
     weight = np.where(fitted.toxic == 1, 1 / rate[1], 1 / rate[0])  # as if no class had been thinned out
-    slopes, intercept = np.zeros(len(PASSAGES) + 3), 0.0
+    slopes, intercept = np.zeros(len(PASSAGES) + 3), -30.0  # nothing to go by: no text counts as toxic
     if len(fitted):
         slopes, intercept = _logistic(np.stack(fitted.ratios), fitted.toxic.to_numpy(float), weight)
     slope = float(np.abs(slopes).sum())
