@@ -15,7 +15,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from catalog_analytics.plans import crawls, dedup, feeds, jobs, profiles, reports, streams
+from catalog_analytics.plans import changes, crawls, dedup, feeds, jobs, profiles, reports, stores, streams
 
 JOBS = {
     "clean_listings_job": jobs.clean_listings_job,
@@ -26,6 +26,8 @@ JOBS = {
     "shifted_records": jobs.quarantine_shifted_records,
     "full_report_run": jobs.full_report_run,
     "feed_merge_job": jobs.feed_merge_job,
+    "listing_change_log": changes.listing_change_log,
+    "shifted_repair_job": changes.shifted_repair_job,
     # Streaming jobs process what has landed since their last run.
     "latest_stream": streams.latest_stream,
     "stream_category_installs": streams.stream_category_installs,
@@ -53,6 +55,9 @@ REPORTS = {
     "version_order_audit": profiles.version_order_audit,
     "review_growth_by_month": profiles.review_growth_by_month,
     "feature_rank_correlations": profiles.feature_rank_correlations,
+    "store_comparison": stores.store_comparison,
+    "similar_app_names": stores.similar_app_names,
+    "time_to_next_update": crawls.time_to_next_update,
 }
 
 
