@@ -5,13 +5,16 @@ letters, which carry grammar and language), and a class emits its words by their
 the training texts, so any vocabulary fits while the latent part stays one small table.
 
 The corpus is first written as blocks of encoded texts.  Each training pass computes expected
-counts block by block, and Spark sums them.  Word counts come from a shuffle by word and go
-back to the blocks that hold the word, so no task or driver holds the whole vocabulary.
+counts block by block, and Spark sums them, until the likelihood of the training texts settles.  Word
+counts come from a shuffle by word and go back to the blocks that hold the word, so no task or driver
+holds the whole vocabulary.  Blocks are dealt into groups for that, and a word is counted in each group
+first: one that every block holds meets about the square root of their number at a time.
 A scaled forward recursion over all words of a text then gives its exact likelihood.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -28,9 +31,12 @@ CLASSES = 4_096
 END = CLASSES
 #: Letters at the end of a word that make its class.
 ENDING = 3
-PASSES = 6
-#: Training reads texts in stretches of so many tokens; scoring reads them whole.
-STRETCH = 64
+#: Training ends with the pass that raises the mean log likelihood of a token (in nats) by less.
+SETTLED = 0.002
+#: Training reads texts in stretches of so many tokens, neighbours sharing one; scoring reads them whole.
+STRETCH = 128
+#: Stretches read side by side.
+ABREAST = 4_096
 BLOCK_BYTES = 1 << 23
 #: Added to every word count, and to that of one unknown word.
 SMOOTHING = 0.1
@@ -89,58 +95,77 @@ def _class_sequence(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(classes, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
-def _expected_counts(start: np.ndarray, moves: np.ndarray, emit: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One forward-backward pass over stretches of equal length: expected starts, moves and emissions."""
-    n, length = stretches.shape
-    forward, scale = np.empty((length, n, len(start)), np.float32), np.empty((length, n, 1), np.float32)
-    state = np.broadcast_to(start, (n, len(start)))
-    for t in range(length):
-        state = (state if t == 0 else state @ moves) * emit[stretches[:, t]]
-        scale[t] = state.sum(axis=1, keepdims=True)
-        state = state / scale[t]
-        forward[t] = state
+def _stretches(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First token and length of stretches that cover every move inside each text, and which of them begin one."""
+    sizes = np.diff(bounds)
+    count = np.maximum(1, -(-(sizes - 1) // (STRETCH - 1)))
+    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    first = np.repeat(bounds[:-1], count) + place * (STRETCH - 1)
+    return first, np.minimum(STRETCH, np.repeat(bounds[1:], count) - first), place == 0
+
+
+def _expected_counts(
+    model: tuple[np.ndarray, np.ndarray, np.ndarray], classes: np.ndarray, first: np.ndarray, length: np.ndarray, begins: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One forward-backward pass over stretches, longest first: expected starts, moves and emissions, and the log likelihood.
+
+    A stretch that goes on from another one enters with the usual mix of states, and its first token counts only there.
+    """
+    start, moves, emit = model
+    usual = np.linalg.matrix_power(moves.astype(np.float64), 64)[0].astype(np.float32)
+    running = np.searchsorted(-length, -np.arange(int(length[0])))  # stretches longer than t
+    state = np.where(begins[:, None], start, usual)
+    forward, scales = [], []
+    for t, n in enumerate(running):
+        state = (state if t == 0 else state[:n] @ moves) * emit[classes[first[:n] + t]]
+        scales.append(state.sum(axis=1, keepdims=True))
+        state = state / scales[t]
+        forward.append(state)
     moved = np.zeros(moves.shape)
-    after = np.ones((n, len(start)), np.float32)
-    for t in range(length - 1, 0, -1):
-        ahead = emit[stretches[:, t]] * after / scale[t]
-        moved += forward[t - 1].T @ ahead
-        after = ahead @ moves.T
-        forward[t - 1] *= after  # now the probability of each state
-    cells = stretches.T.ravel()
-    emitted = np.stack([np.bincount(cells, forward[:, :, s].ravel(), minlength=len(emit)) for s in range(len(start))], axis=1)
-    return forward[0].sum(axis=0), moved * moves, emitted
-
-
-def train(blocks: DataFrame, states: int = STATES, passes: int = PASSES, seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, move and emission probabilities after ``passes`` Baum-Welch passes over all texts marked ``learn``."""
+    after = np.ones((running[-1], len(start)), np.float32)
+    for t in range(len(running) - 1, 0, -1):
+        n = running[t]
+        ahead = emit[classes[first[:n] + t]] * after / scales[t]
+        moved += forward[t - 1][:n].T @ ahead
+        after = np.ones((running[t - 1], len(start)), np.float32)
+        after[:n] = ahead @ moves.T
+        forward[t - 1] = forward[t - 1] * after  # now the probability of each state
+    forward[0], scales[0] = forward[0][begins], scales[0][begins]
+    cells = np.concatenate([classes[first[begins]], *(classes[first[:n] + t] for t, n in enumerate(running) if t)])
+    held = np.concatenate(forward)
+    emitted = np.stack([np.bincount(cells, held[:, s], minlength=len(emit)) for s in range(len(start))], axis=1)
+    return forward[0].sum(axis=0), moved * moves, emitted, np.log(np.concatenate(scales)).sum(axis=0, dtype=np.float64)
+
+
+def train(blocks: DataFrame, states: int = STATES, settled: float = SETTLED, seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, move and emission probabilities by Baum-Welch over all texts marked ``learn``.
+
+    Every pass raises the likelihood of these texts; the one that raises it by less than ``settled`` a token is the last.
+    """
     draw = np.random.default_rng(seed)
     start = np.full(states, 1 / states, np.float32)
     moves = (np.full((states, states), 0.3 / states) + 0.7 * np.eye(states)).astype(np.float32)
     emit = draw.dirichlet(np.full(states, 2.0), CLASSES + 1).astype(np.float32)
     emit /= emit.sum(axis=0)
+    shapes = [start.shape, moves.shape, emit.shape, (1,)]
+    reached, gain = -np.inf, np.inf
 
-    for _ in range(passes):
+    while gain >= settled:
         model = (start, moves, emit)
 
         def expect(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
-            total = [np.zeros(m.shape) for m in model]
+            total = [np.zeros(shape) for shape in shapes]
             for batch in batches:
                 for at in range(batch.num_rows):
                     row = batch.slice(at, 1).to_pylist()[0]
                     classes, bounds = _class_sequence(row)
-                    learn = np.asarray(row["learn"], bool)
-                    sizes = np.diff(bounds)
-                    classes = classes[np.repeat(learn, sizes)]
-                    ends = np.cumsum(sizes[learn])
-                    begins, place = ends - sizes[learn], np.arange(len(classes))
-                    first = np.flatnonzero((place - np.repeat(begins, sizes[learn])) % STRETCH == 0)
-                    length = np.diff(np.append(first, len(classes)))
-                    for n in np.unique(length):  # at most STRETCH different lengths
-                        same = first[length == n]
-                        for at in range(0, len(same), 8_192):
-                            part = classes[same[at : at + 8_192, None] + np.arange(n)]
-                            for sums, found in zip(total, _expected_counts(*model, part), strict=True):
-                                sums += found
+                    first, length, begins = _stretches(bounds)
+                    learn = np.repeat(np.asarray(row["learn"], bool), np.diff(np.append(np.flatnonzero(begins), len(begins))))
+                    order = np.flatnonzero(learn)[np.argsort(-length[learn], kind="stable")]
+                    for some in np.split(order, range(ABREAST, len(order), ABREAST)) if len(order) else []:
+                        found = _expected_counts(model, classes, first[some], length[some], begins[some])
+                        for sums, part in zip(total, found, strict=True):
+                            sums += part
             flat = np.concatenate([t.ravel() for t in total])
             yield pa.RecordBatch.from_pydict({"cell": np.arange(len(flat)), "n": flat})
 
@@ -148,14 +173,15 @@ def train(blocks: DataFrame, states: int = STATES, passes: int = PASSES, seed: i
             blocks.select("learn", "bounds", "tokens", "classes").mapInArrow(expect, "cell bigint, n double")
             .groupBy("cell").agg(F.sum("n").alias("n")).toPandas()  # one row per model parameter
         )
-        flat = np.zeros(sum(m.size for m in model))
+        sizes = [int(np.prod(shape)) for shape in shapes]
+        flat = np.zeros(sum(sizes))
         flat[counts.cell] = counts.n
-        parts = np.split(flat, np.cumsum([m.size for m in model])[:-1])
-        start = (parts[0] + 1) / (parts[0] + 1).sum()
-        moves = parts[1].reshape(moves.shape) + 1
-        moves /= moves.sum(axis=1, keepdims=True)
-        emit = parts[2].reshape(emit.shape)
-        emit = emit + 0.05 + 0.01 * emit.mean(axis=1, keepdims=True)  # no class is impossible in any state
+        starts, moved, emitted, likelihood = (p.reshape(s) for p, s in zip(np.split(flat, np.cumsum(sizes)[:-1]), shapes, strict=True))
+        mean = likelihood[0] / max(emitted.sum(), 1)
+        reached, gain = mean, mean - reached
+        start = (starts + 1) / (starts + 1).sum()
+        moves = (moved + 1) / (moved + 1).sum(axis=1, keepdims=True)
+        emit = emitted + 0.05 + 0.01 * emitted.mean(axis=1, keepdims=True)  # no class is impossible in any state
         emit /= emit.sum(axis=0)
         start, moves, emit = (m.astype(np.float32) for m in (start, moves, emit))
     return start, moves, emit
@@ -191,14 +217,20 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn")).mapInArrow(_encode, _BLOCKS.format(id=kind)),
         "text-blocks",
     )
-    by_word = Window.partitionBy("word")
-    known = written(
+    found = (
         blocks.select("block", "words", "classes", "n_learn")
         .mapInArrow(_word_counts, "block bigint, place int, word bigint, class int, n bigint")
-        .withColumn("total", F.sum("n").over(by_word))
+        .withColumn("dealt", F.pmod("block", F.lit(math.isqrt(blocks.count()) + 1)))
+    )
+    by_word = Window.partitionBy("word")
+    totals = (
+        found.groupBy("word", "dealt").agg(F.sum("n").alias("n"), F.min("block").alias("block"))
+        .select("word", "dealt", F.sum("n").over(by_word).alias("total"), F.min("block").over(by_word).alias("first_block"))
         .where("total > 0")
-        .withColumn("first", F.col("block") == F.min("block").over(by_word))
-        .select("block", "place", "class", "total", "first"),
+    )
+    known = written(
+        found.join(totals, ["word", "dealt"])
+        .select("block", "place", "class", "total", (F.col("block") == F.col("first_block")).alias("first")),
         "word-counts",
     )
     per_class = known.where("first").groupBy("class").agg(F.sum("total").alias("n"), F.count("*").alias("types")).toPandas()

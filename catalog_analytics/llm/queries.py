@@ -98,7 +98,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates each document belongs to, and whether it is the one to keep."""
-    found = near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+    found = near_dedup.near_duplicates(read_table(spark, folder, "documents"), words_per_shingle=4)
     return found.select(
         "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")
     )
