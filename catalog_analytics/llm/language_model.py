@@ -38,6 +38,8 @@ STRETCH = 128
 #: Stretches read side by side.
 ABREAST = 4_096
 BLOCK_BYTES = 1 << 23
+#: Tasks hold all blocks of a file in memory as they write or read it.
+BLOCKS_PER_FILE = 2
 #: Added to every word count, and to that of one unknown word.
 SMOOTHING = 0.1
 
@@ -215,7 +217,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
     blocks = written(
         docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn")).mapInArrow(_encode, _BLOCKS.format(id=kind)),
-        "text-blocks",
+        "text-blocks", BLOCKS_PER_FILE,
     )
     found = (
         blocks.select("block", "words", "classes", "n_learn")

@@ -13,14 +13,15 @@ from catalog_analytics.session import fresh_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` to a new folder under the cluster's shared folder and read it back.
 
     This cuts the lineage, survives lost executors, and gives Spark the table's
-    true size, by which it decides whether a join may broadcast it.
+    true size, by which it decides whether a join may broadcast it.  A Parquet file is written and
+    read many rows at a time, so rows of several megabytes need a bound, ``rows_per_file``.
     """
     path = fresh_dir(df.sparkSession, "llm", name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
