@@ -13,8 +13,8 @@ A text is its set of distinct runs of a few words (``SHINGLE`` unless told other
    compared, from text to text along confirmed links, until no member is within reach.
 
 Large bands and clusters are cut into chunks that share some members, which tie them together.
-Where a cut cluster still falls into several groups, all texts outside its largest group meet every
-text of the cluster, so no confirmed link depends on the cut, and a huge group of near copies is read twice at most.
+Where a cut band or cluster still falls into several groups, all texts outside its largest group meet every
+text of it, so no link depends on the cut, and a huge group of near copies is read twice at most.
 """
 
 from __future__ import annotations
@@ -194,10 +194,68 @@ def _chunks(order: Column, n: Column, chunks: Column) -> Column:
     return F.when(in_all, F.sequence(F.lit(0).cast("long"), chunks - 1)).otherwise(F.array(F.pmod(order, chunks)))
 
 
+def _parts(n: Column, size: Column) -> Column:
+    """How many chunks hold ``n`` sets with ``size`` shingles to compare."""
+    return F.ceil(F.greatest(n / CHUNK, size / CHUNK_SHINGLES))
+
+
+def _across(grouped: DataFrame, whole: str, order: Column) -> tuple[DataFrame, DataFrame]:
+    """Let all members outside the largest group of each cut ``whole`` meet every member of it.
+
+    ``grouped`` has ``set_id``, ``whole``, ``n_shingles`` (to compare), ``parts`` and ``own``, the group of a member.  Returns the members of every
+    ``whole`` with several groups, and the same with the pairs of ``chunk`` and ``apart`` in which they meet.
+    """
+    largest = (
+        grouped.groupBy(whole, "own").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+        .groupBy(whole).agg(
+            F.max_by("own", F.struct("n", "own")).alias("main"), (F.sum("n") - F.max("n")).alias("n_apart"),
+            (F.sum("size") - F.max_by("size", F.struct("n", "own"))).alias("size_apart"),
+        )
+        .where("n_apart > 0")
+        .select(whole, "main", _parts(F.col("n_apart"), F.col("size_apart")).alias("parts_apart"))
+    )
+    split = grouped.join(largest, whole)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    asked = split.select("set_id", whole, F.pmod(order, "parts").alias("chunk"), every("parts_apart").alias("apart"))
+    apart = split.where("own != main").select("set_id", whole, every("parts").alias("chunk"), F.pmod(order, "parts_apart").alias("apart"))
+    return split, asked.unionByName(apart)
+
+
 def _nodes(links: DataFrame) -> DataFrame:
     return links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
 
 
+def _clusters(banded: DataFrame, shared: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``set_id`` and ``cluster`` of all sets that may be similar to another one.
+
+    ``banded`` has the ``band`` keys of each ``set_id``, ``shared`` those that ``n`` sets have, ``sketches`` the ``sketch`` of each ``set_id``.
+    """
+
+    def sifted(rows: DataFrame, *keys: str) -> DataFrame:
+        dealt = rows.join(sketches, "set_id").select("band", F.xxhash64(*keys).alias("chunk"), "set_id", "sketch")
+        dealt = dealt.repartition("band", "chunk").sortWithinPartitions("band", "chunk", "set_id")
+        return written(dealt.mapInArrow(_sift, "src bigint, dst bigint").where("src != dst").distinct(), "possible-links")
+
+    def connected(links: DataFrame) -> DataFrame:
+        found = connected_components(_nodes(links), links)
+        return written(found.select(F.col("node").alias("set_id"), F.col("label").alias("cluster")), "possible-clusters")
+
+    order = F.xxhash64("set_id", "band")
+    dealt = banded.join(shared.withColumn("parts", F.ceil(F.col("n") / CHUNK)), "band")
+    possible = sifted(dealt.withColumn("chunk", F.explode(_chunks(order, F.col("n"), F.col("parts")))), "chunk")
+    clusters = connected(possible)
+    if shared.where(F.col("n") > CHUNK).isEmpty():
+        return clusters
+    # Sets of a cut band may be similar although no chunk of it, and no other band, brought them together.
+    grouped = written(
+        dealt.where("parts > 1").join(clusters, "set_id", "left")
+        .select("set_id", "band", F.lit(0).alias("n_shingles"), "parts", F.coalesce("cluster", "set_id").alias("own")),
+        "cut-bands",
+    )
+    across = sifted(_across(grouped, "band", order)[1], "chunk", "apart")
+    return clusters if across.isEmpty() else connected(possible.unionByName(across).distinct())
+
+
 def _confirmed_groups(members: DataFrame, texts: DataFrame, words_per_shingle: int) -> DataFrame:
     """``node`` and ``label`` of all texts with a confirmed link inside their cluster.
 
@@ -208,10 +266,9 @@ def _confirmed_groups(members: DataFrame, texts: DataFrame, words_per_shingle: i
         compare = lambda table: _confirm(table, words_per_shingle)
         return rows.join(texts, "set_id").groupBy(*keys).applyInArrow(compare, "src bigint, dst bigint")
 
-    parts = lambda n, size: F.ceil(F.greatest(n / CHUNK, size / CHUNK_SHINGLES))
     order = F.xxhash64("set_id")
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
-    cut = members.join(sizes.withColumn("parts", parts(F.col("n"), F.col("size"))), "cluster")
+    cut = members.join(sizes.withColumn("parts", _parts(F.col("n"), F.col("size"))), "cluster")
     chunked = cut.select("set_id", "cluster", F.explode(_chunks(order, F.col("n"), F.col("parts"))).alias("chunk"))
     links = written(confirm(chunked, "cluster", "chunk"), "links")
     groups = written(connected_components(_nodes(links), links), "groups")
@@ -222,20 +279,8 @@ def _confirmed_groups(members: DataFrame, texts: DataFrame, words_per_shingle: i
         .select("set_id", "cluster", "n_shingles", "parts", F.coalesce("label", "set_id").alias("own")),
         "cut-clusters",
     )
-    largest = (
-        grouped.groupBy("cluster", "own").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
-        .groupBy("cluster").agg(
-            F.max_by("own", F.struct("n", "own")).alias("main"), (F.sum("n") - F.max("n")).alias("n_apart"),
-            (F.sum("size") - F.max_by("size", F.struct("n", "own"))).alias("size_apart"),
-        )
-        .where("n_apart > 0")
-        .select("cluster", "main", parts(F.col("n_apart"), F.col("size_apart")).alias("parts_apart"))
-    )
-    split = grouped.join(largest, "cluster")
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    asked = split.select("set_id", "cluster", F.pmod(order, "parts").alias("chunk"), every("parts_apart").alias("apart"))
-    apart = split.where("own != main").select("set_id", "cluster", every("parts").alias("chunk"), F.pmod(order, "parts_apart").alias("apart"))
-    across = written(confirm(asked.unionByName(apart), "cluster", "chunk", "apart"), "links-across")
+    split, meetings = _across(grouped, "cluster", order)
+    across = written(confirm(meetings, "cluster", "chunk", "apart"), "links-across")
     if across.isEmpty():
         return groups
     # Links across the cut join whole groups, so only the groups are searched again.
@@ -274,21 +319,11 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE) -> DataFr
     chosen = grouped.join(sets.select(F.col("set_id").alias("doc_id"), F.col("set_text").alias("text_key")), same_set, "left_semi")
     banded = chosen.select(F.col("doc_id").alias("set_id"), F.explode(F.array_distinct("bands")).alias("band"))
     shared = written(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "bands")
-    order = F.xxhash64("set_id", "band")
-    chunk = _chunks(order, F.col("n"), F.ceil(F.col("n") / CHUNK))
-    candidates = (
-        banded.join(shared, "band").withColumn("chunk", F.explode(chunk))
-        .join(chosen.select(F.col("doc_id").alias("set_id"), "sketch").dropDuplicates(["set_id"]), "set_id")
-        .select("band", "chunk", "set_id", "sketch")
-        .repartition("band", "chunk").sortWithinPartitions("band", "chunk", "set_id")
-    )
-    possible = written(candidates.mapInArrow(_sift, "src bigint, dst bigint").distinct(), "possible-links")
-
-    touched = _nodes(possible)
-    clusters = connected_components(touched, possible).select(F.col("node").alias("set_id"), F.col("label").alias("cluster"))
+    clusters = _clusters(banded, shared, chosen.select(F.col("doc_id").alias("set_id"), "sketch").dropDuplicates(["set_id"]))
+    touched = clusters.select("set_id")
     members = written(clusters.join(sets.select("set_id", "n_shingles").dropDuplicates(["set_id"]), "set_id"), "clusters")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("set_id"), text_key().alias("set_text"), "text").join(
-        sets.select("set_id", "set_text").join(touched.withColumnRenamed("node", "set_id"), "set_id"), ["set_id", "set_text"], "left_semi"
+        sets.select("set_id", "set_text").join(touched, "set_id"), ["set_id", "set_text"], "left_semi"
     ).dropDuplicates(["set_id"])
     labels = _confirmed_groups(members, texts.select("set_id", "text"), words_per_shingle)
     component = F.when(F.col("n_shingles") > 0, F.coalesce("label", "set_id")).otherwise(F.col("doc_id"))
