@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalog_analytics.functions.hashing import row_digest
+
 _BEST = "__best"
 
 
@@ -78,9 +80,15 @@ def audit_duplicates(stages: dict[str, DataFrame], keys: Sequence[str]) -> DataF
 
 
 def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:
-    """Rows that occur more than once, identical in every column, with their count."""
+    """Rows that occur more than once, identical in every column, with their count.
+
+    Digests are counted first, as few rows repeat and a task that counts whole rows needs room for all it reads.
+    Only rows whose digest repeats are then compared in full.
+    """
+    digests = df.select(row_digest(df)).groupBy("__digest").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
     return (
-        df.groupBy(*df.columns)
+        df.select("*", row_digest(df)).join(digests, "__digest", "left_semi")
+        .groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias(name))
         .where(F.col(name) > 1)
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalog_analytics.functions.hashing import row_digest
 from catalog_analytics.session import ensure_checkpoint_dir
 
 
@@ -25,16 +26,6 @@ def _chunk_of(ts: Column, chunk_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(chunk_seconds * 1_000_000)).cast("long")
 
 
-def _digest(df: DataFrame) -> Column:
-    """A 64-bit hash of all columns, so that rows can be told apart without moving them.
-
-    Spark's hash passes over NULLs, so which columns are NULL is hashed too; 0.0 and -0.0 are equal.
-    """
-    value = lambda c, kind: F.col(c) + F.lit(0.0) if kind in ("float", "double") else F.col(c)
-    missing = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
-    return F.xxhash64(missing, *[value(c, kind) for c, kind in df.dtypes]).alias("__digest")
-
-
 def value_periods(
     df: DataFrame,
     key: str,
@@ -54,7 +45,7 @@ def value_periods(
     checkpointed, and only they and the chunk summaries move again.  Runs the
     checkpoint eagerly.
     """
-    rows = df.select(key, time, value, _chunk_of(F.col(time), chunk_seconds).alias("__chunk"), *([_digest(df)] if distinct else []))
+    rows = df.select(key, time, value, _chunk_of(F.col(time), chunk_seconds).alias("__chunk"), *([row_digest(df)] if distinct else []))
     rows = rows.repartition(key, "__chunk")
     if distinct:
         rows = rows.dropDuplicates().drop("__digest")

@@ -33,3 +33,7 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, sf_dir):
 def test_reports_read_only_needed_columns(spark, sf_dir):
     plan = plan_of(reports.installs_by_category_query(spark, sf_dir))
     assert "Python" not in plan and "HashAggregate" in plan
+
+
+def test_repeated_records_are_counted_by_digest_before_whole_rows(spark, sf_dir):
+    assert "keys=[__digest" in plan_of(dedup.exact_duplicate_records(spark, sf_dir))
