@@ -119,7 +119,7 @@ def write_dedup_records(stream: DataFrame, output: str, checkpoint: str, once: b
     query = run(stream.writeStream.foreachBatch(append), checkpoint, once)
     if not once:
         return query
-    return read_log(stream.sparkSession, output, stream.select(*LISTING_COLUMNS).schema)
+    return read_log(stream.sparkSession, output, stream.select(*LISTING_COLUMNS).schema).select(*LISTING_COLUMNS)
 
 
 def _tagged_appender(output: str):
