@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from catalog_analytics.plans import dedup, reports
+from collections import Counter
+
+from catalog_analytics.plans import changes, dedup, reports
 from catalog_analytics.plans.listings import typed_listings
+from catalog_analytics.sources.tables import read_listings
 
 
 def plan_of(df) -> str:
@@ -37,3 +40,11 @@ def test_reports_read_only_needed_columns(spark, sf_dir):
 
 def test_repeated_records_are_counted_by_digest_before_whole_rows(spark, sf_dir):
     assert "keys=[__digest" in plan_of(dedup.exact_duplicate_records(spark, sf_dir))
+
+
+def test_change_log_writes_no_copy_of_the_records_and_compares_across_stretches(spark, small_dir, monkeypatch):
+    raw = read_listings(spark, small_dir)
+    whole = changes.change_log(raw)
+    assert "ExistingRDD" not in plan_of(whole)
+    monkeypatch.setattr(changes, "STRETCH", 3)
+    assert Counter(changes.change_log(raw).collect()) == Counter(whole.collect())
