@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 import re
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from catalog_analytics.operators.runs import value_periods
 from catalog_analytics.operators.similar import similar_pairs
 from catalog_analytics.plans import clusters, feeds
 from catalog_analytics.plans.listings import typed_listings
 from catalog_analytics.schema import CSV_HEADER, RAW_COLUMNS
+from catalog_analytics.session import job_dir
 from catalog_analytics.sources.tables import read_feed_lines, read_listings
 
 
@@ -250,3 +254,29 @@ def test_similar_texts_equal_all_pairs(spark):
     near = ((a, b, edits_between(a, b)) for a in texts for b in texts if a < b and abs(len(a) - len(b)) <= 2)
     found = similar_pairs(spark.createDataFrame([(t,) for t in [*texts, None]], "name string"), "name")
     assert sorted(tuple(r) for r in found.collect()) == sorted(pair for pair in near if pair[2] <= 2)
+
+
+def test_similar_texts_are_found_once_at_any_length(spark):
+    draw = random.Random(5)
+    texts = {"", "a", "b", "aa", "aaa", "aaaa", "aaaaa", "abab", "baba", "ababa", "aabb", "\0", "a\0"}
+    for length in (2, 3, 5, 7, 63, 65, 67):  # made-up texts of few letters, so that pairs have many forms in common
+        for _ in range(4):
+            text = "".join(draw.choice("ab") for _ in range(length))
+            texts.add(text)
+            for _ in range(4):
+                at = draw.randrange(len(text) + 1)
+                text = draw.choice([text[:at] + text[at + 1 :], text[:at] + "a" + text[at:], text[:at] + "b" + text[at + 1 :]])
+                texts.add(text)
+    near = ((a, b, edits_between(a, b), len(a), len(b)) for a in texts for b in texts if a < b and abs(len(a) - len(b)) <= 2)
+    found = similar_pairs(spark.createDataFrame([(t, len(t)) for t in texts], "name string, size int"), "name", "size")
+    assert sorted(tuple(r) for r in found.collect()) == sorted(pair for pair in near if pair[2] <= 2)
+
+
+def test_similar_texts_store_each_text_once(spark):
+    """The forms of a text take over a hundred times its room, so they are not written down."""
+    folder = job_dir(spark, "intermediate")
+    written = lambda: sum(pq.read_metadata(path).num_rows for path in glob.glob(f"{folder}/**/*.parquet", recursive=True))
+    before = written()
+    names = spark.range(50).select(F.concat(F.lit("Made-up Name "), F.col("id") * 7919).alias("name"))
+    assert similar_pairs(names, "name").count() > 0
+    assert written() - before == 50
