@@ -20,8 +20,8 @@ from catalog_analytics.streaming import feeds, listings, silences
 #: Bounds a micro-batch, the first one over a long history too.
 FILES_PER_BATCH = 200
 
-#: Raise this when a job's state or output changes its columns: jobs then begin anew beside their old folders.
-LAYOUT = "layout-3"
+#: Raise this when a job's state or output changes its columns, or a job begins or ceases to keep state: jobs then begin anew beside their old folders.
+LAYOUT = "layout-4"
 
 
 def _source(sf_dir: str, name: str) -> str:
@@ -74,12 +74,12 @@ def latest_stream_reads(spark: SparkSession, sf_dir: str) -> DataFrame:
     apps and reviews of every read.
     """
     base = fresh_dir(spark, "latest-reads")
-    history, landing, output, seen = (f"{base}/{name}" for name in ("history", "landing", "latest", "seen"))
+    history, output, seen = (f"{base}/{name}" for name in ("history", "latest", "seen"))
     rows = read_listings(spark, sf_dir)
-    rows.withColumn("month", utc_month("crawled_at")).write.partitionBy("month").parquet(history)
-    by_month = listings.read_log(spark, history, rows.withColumn("month", utc_month("crawled_at")).schema)
-    for month in [r.month for r in by_month.select("month").distinct().orderBy("month").collect()]:
-        by_month.where(F.col("month") == F.lit(month)).drop("month").write.mode("append").parquet(landing)
+    by_month = rows.withColumn("month", utc_month("crawled_at")).where("month is not null")
+    by_month.write.partitionBy("month").parquet(history)
+    months = listings.read_log(spark, history, by_month.schema).select("month").distinct().orderBy("month")
+    for number, month in enumerate(r.month for r in months.collect()):
 
         def observe(session: SparkSession, phase: str, month=month) -> None:
             read = listings.read_latest(session, output).agg(
@@ -87,14 +87,15 @@ def latest_stream_reads(spark: SparkSession, sf_dir: str) -> DataFrame:
             )
             read.select(F.lit(month).alias("month_start"), F.lit(phase).alias("phase"), "*").write.mode("append").parquet(seen)
 
-        def merge(batch: DataFrame, batch_id: int, observe=observe) -> None:
-            listings.log_changes(batch, output, batch_id)
+        def merge(batch: DataFrame, _: int, observe=observe, number=number) -> None:
+            listings.log_changes(listings.latest_state(batch), output, number)
             observe(batch.sparkSession, "during")
-            listings.commit_changes(batch.sparkSession, output, batch_id)
+            listings.commit_changes(batch.sparkSession, output, number)
             observe(batch.sparkSession, "after")
 
-        stream = listings.latest_state(listings.listing_stream(spark, landing, rows.schema))
-        listings.run(stream.writeStream.outputMode("update").foreachBatch(merge), f"{base}/checkpoint")
+        # The stream keeps no state, so each month is read where it lies and has a checkpoint of its own.
+        stream = listings.listing_stream(spark, f"{history}/month={month}", rows.schema)
+        listings.run(stream.writeStream.foreachBatch(merge), f"{base}/checkpoints/{month}")
         listings.compact_latest(spark, output)
     return listings.read_log(spark, seen, "month_start date, phase string, apps bigint, total_reviews bigint")
 

@@ -101,9 +101,9 @@ def daily_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def latest_state(stream: DataFrame) -> DataFrame:
-    """Per app, the row ``keep_latest`` would choose among the clean rows seen so far."""
-    return keep_latest(clean_listings(stream))
+def latest_state(rows: DataFrame) -> DataFrame:
+    """Per app, the row ``keep_latest`` would choose among the clean rows of a batch, or of all a stream has seen so far."""
+    return keep_latest(clean_listings(rows))
 
 
 def write_dedup_records(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame | StreamingQuery:
@@ -162,7 +162,7 @@ def commit_changes(spark: SparkSession, output: str, batch_id: int) -> None:
 
 def _change_appender(output: str):
     def append(batch: DataFrame, batch_id: int) -> None:
-        log_changes(batch, output, batch_id)
+        log_changes(latest_state(batch), output, batch_id)
         commit_changes(batch.sparkSession, output, batch_id)
 
     return append
@@ -220,14 +220,13 @@ def compact_latest(spark: SparkSession, output: str) -> None:
 def write_latest(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> DataFrame | StreamingQuery:
     """Keep the latest row per app current; return the latest table.
 
-    The streaming aggregation keeps one row per app in state and emits the apps
-    a batch changed.  Those rows are appended to a change log partitioned by
-    batch id; after a run in which the log has grown large beside the last
+    Each batch appends its own latest row per app to a change log partitioned by
+    batch id, and readers take the latest of them, so the stream keeps no state.
+    After a run in which the log has grown large beside the last
     snapshot, a new one is written.  Replays append rows that are already there
     and change nothing.
     """
-    writer = latest_state(stream).writeStream.outputMode("update").foreachBatch(_change_appender(output))
-    query = run(writer, checkpoint, once)
+    query = run(stream.writeStream.foreachBatch(_change_appender(output)), checkpoint, once)
     if not once:
         return query
     spark = stream.sparkSession

@@ -192,3 +192,12 @@ def test_readers_of_the_latest_table_see_whole_months(spark, small_dir):
         latest = keep_latest(clean_listings(rows.where(utc_month("crawled_at") <= F.lit(month))))
         before = tuple(latest.agg(F.count("*"), F.sum("reviews")).first())
         assert got[month, "after"] == before
+
+
+def test_latest_stream_keeps_no_state(spark, landed):
+    """The latest table holds each app's row already; a second copy in the stream's state would grow with all apps ever seen."""
+    paths, schema = landed
+    folder = tempfile.mkdtemp(prefix="stateless-")
+    stream = streams.listing_stream(spark, paths[0], schema)
+    assert streams.write_latest(stream, os.path.join(folder, "out"), os.path.join(folder, "ckpt")).count() > 0
+    assert not os.path.exists(os.path.join(folder, "ckpt", "state"))
