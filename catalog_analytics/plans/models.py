@@ -8,11 +8,13 @@ rows are the ones a team evaluates the model on before applying it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,12 @@ from catalog_analytics.sources.tables import read_listings, read_table
 HOLDOUT = 0.2
 SEED = 7
 
+#: Ranges of a number that the forest tells apart.
+BINS = 32
+
+#: Rows that stand for a group of alike rows in training, however large it is.
+SHARES = 2
+
 #: Far more rounds than k-means needs to settle; beyond them something is wrong with the data.
 SETTLING_ROUNDS = 2_000
 
@@ -87,12 +95,33 @@ def rating_predictions(latest: DataFrame) -> DataFrame:
     return model.transform(rows).select("app", "rating", "prediction", held_out().alias("held_out"))
 
 
+def _alike_counted(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Each group of rows alike in ``columns`` as at most ``SHARES`` rows, whose ``weight`` sums to the group's size.
+
+    A forest draws its rows anew for every tree.  With more than one share, few
+    trees miss a large group.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    # A part for each core, as these rows are small but much work.  They are written once in a
+    # fixed order, as training reads them many times and draws them by position.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    counted = rows.groupBy(*columns).count().repartition(cores, *columns).sortWithinPartitions(*columns).checkpoint()
+    shares = F.least(F.col("count"), F.lit(SHARES))
+    return counted.select(
+        *columns, (F.col("count") / shares).alias("weight"), F.explode(F.sequence(F.lit(1), shares)).alias("share")
+    ).drop("share")
+
+
 def install_bucket_predictions(latest: DataFrame) -> DataFrame:
     """Random forest predicting the install bucket from rating, reviews,
     category, price and update date, for every app with a known bucket.
 
     Labels are indexed on the training rows only; every row gets a prediction,
     including one whose bucket never occurs in training.
+
+    A forest tells apart at most ``BINS`` ranges of a number.  Reviews and
+    update age are cut into that many first, so that many training rows are
+    alike, and the forest learns from those rows counted.
     """
     rows = (
         _features(latest)
@@ -101,15 +130,34 @@ def install_bucket_predictions(latest: DataFrame) -> DataFrame:
         .fillna({"category": "", "rating": 0.0, "age_days": 0.0})
     )
     training = rows.where(~held_out())
-    labels = StringIndexer(inputCol="bucket", outputCol="label").fit(training)
+    spread = ["log_reviews", "age_days"]
+    ranks = [i / BINS for i in range(1, BINS)]
+    # Rounded, there are few values to count, however many rows there are.
+    cuts = training.agg(*[F.percentile(F.round(c, 2), ranks).alias(c) for c in spread]).first()
+    ranges = Bucketizer(
+        inputCols=spread,
+        outputCols=[f"{c}_range" for c in spread],
+        splitsArray=[[-math.inf, *sorted(set(cuts[c])), math.inf] for c in spread],
+    )
+
+    def in_ranges(some: DataFrame) -> DataFrame:
+        # Cast to plain numbers, as a forest takes the bucketizer's columns for categories without order.
+        return ranges.transform(some).withColumns({c: F.col(c).cast("int") for c in ranges.getOutputCols()})
+
+    known = ["rating", "category", "price", *ranges.getOutputCols()]
+    counted = _alike_counted(in_ranges(training), ["bucket", *known])
+    labels = StringIndexer(inputCol="bucket", outputCol="label").fit(counted)
     stages = _encoded("category") + [
         VectorAssembler(
-            inputCols=["rating", "log_reviews", "category_vec", "price", "age_days"], outputCol="features"
+            inputCols=["rating", "log_reviews_range", "category_vec", "price", "age_days_range"], outputCol="features"
+        ),
+        RandomForestClassifier(
+            featuresCol="features", labelCol="label", weightCol="weight",
+            numTrees=40, maxDepth=10, maxBins=BINS, seed=SEED,
         ),
-        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=10, seed=SEED),
     ]
-    model = Pipeline(stages=stages).fit(labels.transform(training))
-    predicted = model.transform(rows)
+    model = Pipeline(stages=stages).fit(labels.transform(counted))
+    predicted = model.transform(in_ranges(rows))
     to_bucket = F.element_at(
         F.array(*[F.lit(b) for b in labels.labels]), F.col("prediction").cast("int") + 1
     )

@@ -76,6 +76,13 @@ def test_install_bucket_model_beats_majority_class(spark, sf_dir):
     assert accuracy > 2 * majority
 
 
+def test_alike_apps_are_learned_from_in_few_rows(spark):
+    apps = spark.createDataFrame([("100", 4.0)] * 1000 + [("500", 3.0)], "bucket string, rating double")
+    counted = models._alike_counted(apps, ["bucket", "rating"])
+    found = counted.groupBy("bucket", "rating").agg(F.count("*"), F.sum("weight")).collect()
+    assert {tuple(r) for r in found} == {("100", 4.0, models.SHARES, 1000.0), ("500", 3.0, 1, 1.0)}
+
+
 def test_rating_model_is_not_materially_worse_than_the_training_mean(spark, sf_dir):
     # The listed features explain almost none of the rating in this data, so the
     # check is that the tuned model does not fall more than 1% behind the mean.
